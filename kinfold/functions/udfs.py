@@ -62,3 +62,42 @@ def fold_file_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def nfkd(s: pd.Series) -> pd.Series:
     """Unicode NFKD form of each string (NULL stays NULL)."""
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFKD", v))
+
+
+def model_caller(model, key_cols: list[str], text_col: str):
+    """Wrap a caller's per-request model function for mapInPandas; errors become rows."""
+    module = sys.modules.get(getattr(model, "__module__", "") or "")
+    if module is not None and module.__name__ not in ("__main__", "builtins"):
+        try:
+            cloudpickle.register_pickle_by_value(module)
+        except Exception:
+            pass
+
+    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            out = {c: [] for c in (*key_cols, "response", "error", "prompt_tokens", "output_tokens", "total_tokens")}
+            for row in b.itertuples(index=False):
+                rec = row._asdict()
+                resp, err, usage = None, None, {}
+                try:
+                    r = model(rec[text_col])
+                    if isinstance(r, dict):
+                        resp = r.get("response")
+                        usage = r
+                    else:
+                        resp = None if r is None else str(r)
+                except Exception as e:  # a failed call is recorded, never raised
+                    err = f"{type(e).__name__}: {e}"
+                for c in key_cols:
+                    out[c].append(rec[c])
+                out["response"].append(resp)
+                out["error"].append(err)
+                for c in ("prompt_tokens", "output_tokens", "total_tokens"):
+                    v = usage.get(c)
+                    out[c].append(None if v is None else int(v))
+            frame = pd.DataFrame(out)
+            for c in ("prompt_tokens", "output_tokens", "total_tokens"):
+                frame[c] = frame[c].astype("Int32")
+            yield frame
+
+    return call

@@ -268,3 +268,110 @@ class Pipeline:
         from kinfold.operators import marts
 
         return marts.person_fact_summary(self.timeline, self.life, self.relationships, self.families, self.dates)
+
+    # ---- documents ----------------------------------------------------------------------
+    @layer
+    def catalog(self) -> DataFrame:
+        from kinfold.operators import documents
+
+        return documents.document_catalog(self.table("document_files"))
+
+    @layer
+    def media(self) -> DataFrame:
+        from kinfold.operators import documents
+
+        return documents.document_media_types(self.table("document_files"))
+
+    @layer
+    def transcripts(self) -> DataFrame:
+        from kinfold.operators import documents
+
+        return documents.transcripts(self.table("page_responses"), self.catalog)
+
+    @layer
+    def run_log(self) -> DataFrame:
+        from kinfold.operators import documents
+
+        return documents.run_log(self.table("document_files"), self.table("page_responses"), self.catalog, self.media)
+
+    @layer
+    def facts(self) -> DataFrame:
+        from kinfold.operators import documents
+
+        return documents.transcript_facts(self.table("fact_responses"), self.catalog)
+
+    # ---- linkage ------------------------------------------------------------------------
+    @layer
+    def aliases(self) -> DataFrame:
+        from kinfold.operators import linkage
+
+        return linkage.person_aliases(self.families, self.family_children, self.life)
+
+    @layer
+    def candidates(self) -> DataFrame:
+        from kinfold.operators import linkage
+
+        return linkage.match_candidates(self.transcripts, self.life, self.aliases)
+
+    @layer
+    def matches(self) -> DataFrame:
+        from kinfold.operators import linkage
+
+        return linkage.match_documents(self.candidates, self.transcripts, self.life, self.proximity, self.timeline,
+                                       self.table("match_overrides"))
+
+    @layer
+    def citation_years(self) -> DataFrame:
+        from kinfold.operators import linkage
+
+        return linkage.citation_years(self.event_citations, self.participants, self.sources, self.life)
+
+    @layer
+    def coverage(self) -> DataFrame:
+        from kinfold.operators import linkage
+
+        return linkage.source_coverage(self.citation_years, self.matches, self.transcripts, self.timeline)
+
+    @layer
+    def comparisons(self) -> DataFrame:
+        from kinfold.operators import linkage
+
+        files = self.table("document_files").select("file_id", "tree_id")
+        return (
+            linkage.compare_year(self.facts, self.life, files, "birth_year", "birth_year")
+            .unionByName(linkage.compare_year(self.facts, self.life, files, "death_year", "death_year"))
+            .unionByName(linkage.compare_birth_place(self.facts, self.life, files))
+            .unionByName(linkage.compare_occupation(self.facts, self.timeline, files))
+        )
+
+    # ---- DNA ----------------------------------------------------------------------------
+    @layer
+    def dna_batches(self) -> DataFrame:
+        from kinfold.operators import dna
+
+        return dna.normalise(self.table("dna_match_batches"))
+
+    @layer
+    def dna_state(self) -> DataFrame:
+        from kinfold.operators import dna
+
+        return dna.load_matches(self.dna_batches)
+
+    @layer
+    def person_dna(self) -> DataFrame:
+        from kinfold.operators import dna
+
+        return dna.person_dna(self.tags, self.person_tags, self.person_citations, self.table("dna_kits"),
+                              self.dna_state)
+
+    @layer
+    def dna_paths(self) -> DataFrame:
+        from kinfold.operators import dna
+
+        return dna.path_audit(self.person_dna, self.proximity, self.tags, self.person_tags)
+
+    @layer
+    def dna_ancestors(self) -> DataFrame:
+        from kinfold.operators import dna
+
+        return dna.ancestor_audit(self.person_dna, self.proximity, self.tags, self.person_tags)

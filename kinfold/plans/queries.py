@@ -401,3 +401,272 @@ def census_expectation(spark: SparkSession, folder: str) -> DataFrame:
         _p(spark, folder).census,
         "tree_id bigint, person_id string, expected array<int>, missing array<int>, missing_count int",
     )
+
+
+# ---- documents ------------------------------------------------------------------------------
+def document_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Surname, forename, year and document type read from each file name."""
+    return select_columns(
+        _p(spark, folder).catalog,
+        "file_id string, tree_id bigint, folder string, file_name string, surname string, forename string, "
+        "year int, raw_type string, parse_ok boolean",
+    )
+
+
+def document_media_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Supported image or PDF type of each document file, by extension."""
+    return select_columns(
+        _p(spark, folder).media, "file_id string, tree_id bigint, extension string, mime_type string, supported boolean"
+    )
+
+
+def document_backlog(spark: SparkSession, folder: str, limit: int = 50) -> DataFrame:
+    """Documents still waiting to be transcribed, oldest path first, capped per tree and run."""
+    from kinfold.operators import documents
+
+    p = _p(spark, folder)
+    return select_columns(
+        documents.backlog(p.table("document_files"), p.run_log, p.catalog, limit),
+        "tree_id bigint, file_id string, path string, size bigint, modified_at timestamp",
+    )
+
+
+def document_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """A transcription request per parseable document, worded from its type keywords, era and subject."""
+    from kinfold.operators import documents
+
+    p = _p(spark, folder)
+    return documents.requests(p.catalog, documents.keyword_table(spark))
+
+
+def transcribe_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One transcript row per page of each catalogued document."""
+    return select_columns(
+        _p(spark, folder).transcripts,
+        "file_id string, tree_id bigint, file_name string, surname string, forename string, year int, "
+        "doc_type string, doc_type_detected string, page_number int, text string, confidence string, "
+        "needs_review boolean",
+    )
+
+
+def document_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """One status row per document file with pages, error text and token usage."""
+    return select_columns(
+        _p(spark, folder).run_log,
+        "file_id string, tree_id bigint, folder string, status string, page_count int, error string, "
+        "prompt_tokens bigint, output_tokens bigint, thinking_tokens bigint, total_tokens bigint",
+    )
+
+
+def document_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, pages, tokens and review flags by tree, folder and status."""
+    from kinfold.operators import documents
+
+    p = _p(spark, folder)
+    return select_columns(
+        documents.run_report(p.run_log, p.transcripts),
+        "tree_id bigint, folder string, status string, files bigint, pages bigint, total_tokens bigint, "
+        "high_pages bigint, medium_pages bigint, low_pages bigint, review_pages bigint",
+    )
+
+
+def extract_transcript_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per fact read from each kept fact-extraction response."""
+    return select_columns(
+        _p(spark, folder).facts,
+        "file_id string, person_id string, fact_type string, fact_value string, fact_year int, confidence string, "
+        "inferred boolean, doc_type string",
+    )
+
+
+def fact_backlog(spark: SparkSession, folder: str, max_chars: int = 4000) -> DataFrame:
+    """Transcribed pages of confidently matched documents that still need fact extraction."""
+    p = _p(spark, folder)
+    m = p.matches.where(F.col("confidence").isin("HIGH", "MEDIUM")).select("file_id", "person_id")
+    done = p.facts.select("file_id").distinct()
+    x = (
+        p.transcripts.where(F.col("text").isNotNull() & (F.col("text") != ""))
+        .join(m, "file_id")
+        .join(done, "file_id", "left_anti")
+    )
+    return select_columns(
+        x.withColumn("text", F.substring("text", 1, max_chars)),
+        "tree_id bigint, file_id string, page_number int, person_id string, text string",
+    )
+
+
+# ---- linkage --------------------------------------------------------------------------------
+def person_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Married names and father's surname a person may appear under."""
+    return select_columns(
+        _p(spark, folder).aliases, "tree_id bigint, person_id string, alias string, alias_type string, note string"
+    )
+
+
+def match_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """People whose name fits the subject named in each transcribed document."""
+    return select_columns(
+        _p(spark, folder).candidates,
+        "tree_id bigint, file_id string, person_id string, via_alias boolean, candidate_count bigint",
+    )
+
+
+def match_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transcribed document linked to at most one person."""
+    return select_columns(
+        _p(spark, folder).matches, "tree_id bigint, file_id string, person_id string, confidence string, method string"
+    )
+
+
+def match_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each transcribed document matched nobody."""
+    from kinfold.operators import linkage
+
+    p = _p(spark, folder)
+    return select_columns(
+        linkage.match_diagnostics(p.transcripts, p.matches, p.life, p.aliases),
+        "tree_id bigint, file_id string, surname_hits bigint, alias_hits bigint, name_hits bigint, reason string",
+    )
+
+
+def citation_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person and cited source: category, provider id and the year the record refers to."""
+    return _p(spark, folder).citation_years
+
+
+def source_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each citation is covered by a matched, transcribed document of its category and year."""
+    return _p(spark, folder).coverage
+
+
+def uncovered_people(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
+    """People with most uncovered citations per tree, with the source titles involved."""
+    from kinfold.operators import linkage
+
+    p = _p(spark, folder)
+    return linkage.uncovered_people(p.coverage, p.life, p.branches, k)
+
+
+def _comparison(spark: SparkSession, folder: str, fact_type: str) -> DataFrame:
+    return select_columns(
+        _p(spark, folder).comparisons.where(F.col("fact_type") == fact_type),
+        "tree_id bigint, person_id string, file_id string, fact_type string, transcript_value string, "
+        "tree_value string, status string, severity string, note string",
+    )
+
+
+def compare_birth_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Birth years read from documents against the tree's birth year."""
+    return _comparison(spark, folder, "birth_year")
+
+
+def compare_death_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Death years read from documents against the tree's death year."""
+    return _comparison(spark, folder, "death_year")
+
+
+def compare_birth_place(spark: SparkSession, folder: str) -> DataFrame:
+    """Birth places read from documents against the tree's birth place."""
+    return _comparison(spark, folder, "birth_place")
+
+
+def compare_occupation(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupations read from documents against every occupation in the person's timeline."""
+    return _comparison(spark, folder, "occupation")
+
+
+def compare_transcript_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """All four fact comparisons in one table."""
+    return select_columns(
+        _p(spark, folder).comparisons,
+        "tree_id bigint, person_id string, file_id string, fact_type string, transcript_value string, "
+        "tree_value string, status string, severity string, note string",
+    )
+
+
+def conflict_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Review list of conflicts and transcript-only facts, by severity then name."""
+    from kinfold.operators import linkage
+
+    p = _p(spark, folder)
+    return linkage.conflict_queue(p.comparisons, p.life)
+
+
+def linkage_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of matches, coverage statuses and comparison outcomes."""
+    from kinfold.operators import linkage
+
+    p = _p(spark, folder)
+    return linkage.linkage_summary(p.matches, p.coverage, p.comparisons)
+
+
+# ---- DNA ------------------------------------------------------------------------------------
+def dna_normalise(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw DNA match rows cleaned into one typed row per kit, day and match."""
+    return select_columns(
+        _p(spark, folder).dna_batches,
+        "kit_id string, batch_date date, match_name string, shared_cm double, side string, "
+        "predicted_relationship string, has_common_ancestor boolean, tree_info string, tree_people_count bigint, "
+        "avatar_type string, managed_by string",
+    )
+
+
+_STATE_SPEC = (
+    "kit_id string, match_name string, shared_cm double, side string, predicted_relationship string, "
+    "has_common_ancestor boolean, tree_info string, tree_people_count bigint, avatar_type string, "
+    "managed_by string, first_seen date, last_seen date, active boolean"
+)
+
+
+def load_dna_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Current match list per kit after every batch."""
+    return select_columns(_p(spark, folder).dna_state, _STATE_SPEC)
+
+
+def dna_match_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The match list kept current by a stream over the batch rows."""
+    from kinfold.streaming import jobs
+
+    p = _p(spark, folder)
+    out = jobs.dna_match_stream(spark, p.src.path("dna_match_batches"), p.store.path("dna_match_stream"))
+    return select_columns(out, _STATE_SPEC)
+
+
+def page_transcript_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Transcripts kept current by a stream over page responses, retries replacing earlier attempts."""
+    from kinfold.streaming import jobs
+
+    p = _p(spark, folder)
+    out = jobs.page_transcript_stream(spark, p.src.path("page_responses"), p.catalog,
+                                      p.store.path("page_transcript_stream"))
+    return select_columns(
+        out, "file_id string, tree_id bigint, page_number int, text string, confidence string, needs_review boolean"
+    )
+
+
+def build_dna_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Per DNA-tagged person and kit citation: citation details and the synced match."""
+    return select_columns(
+        _p(spark, folder).person_dna,
+        "tree_id bigint, person_id string, role string, citation_line_no bigint, kit_id string, match_name string, "
+        "cited_cm double, segments int, predicted_relationship string, access_date string, "
+        "state_shared_cm double, state_active boolean",
+    )
+
+
+def dna_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per branch: direct ancestors, tagged share, matches, close matches and unlinked close matches."""
+    from kinfold.operators import dna
+
+    p = _p(spark, folder)
+    return dna.dna_coverage(p.person_dna, p.dna_state, p.table("dna_kits"), p.proximity, p.branches)
+
+
+def dna_path_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """For each DNA-matched person, whether the path to their ancestor carries the required tags."""
+    return select_columns(_p(spark, folder).dna_paths, "tree_id bigint, person_id string, incomplete boolean")
+
+
+def dna_ancestor_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Common ancestors that no DNA match's path runs through."""
+    return select_columns(_p(spark, folder).dna_ancestors, "tree_id bigint, person_id string, unverified boolean")

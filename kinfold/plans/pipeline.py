@@ -375,3 +375,105 @@ class Pipeline:
         from kinfold.operators import dna
 
         return dna.ancestor_audit(self.person_dna, self.proximity, self.tags, self.person_tags)
+
+    # ---- places -------------------------------------------------------------------------
+    @layer
+    def canonicals(self) -> DataFrame:
+        from kinfold.operators import places
+
+        return places.seed_canonicals(self.places, places.empty_canonicals(self.spark))
+
+    @layer
+    def place_assignments(self) -> DataFrame:
+        from kinfold.operators import places
+
+        return places.assign_variants(self.places, self.canonicals)
+
+    # ---- signals and scores -------------------------------------------------------------
+    @layer
+    def story(self) -> DataFrame:
+        from kinfold.operators import signals
+
+        return signals.current_story_status(self.table("story_status"))
+
+    @layer
+    def doc_context(self) -> DataFrame:
+        from kinfold.operators import signals
+
+        return signals.document_context(self.matches, self.transcripts, self.coverage, self.comparisons)
+
+    @layer
+    def context(self) -> DataFrame:
+        from kinfold.operators import signals
+
+        dctx = signals.dna_context(self.person_dna, self.dna_paths, self.dna_ancestors)
+        return signals.person_context(self.lifespan, self.life, self.fact_summary, self.evidence, self.census,
+                                      self.lineage, self.doc_context, dctx, self.story, self.branches)
+
+    @layer
+    def signals(self) -> DataFrame:
+        from kinfold.operators import signals
+
+        return signals.person_signals(self.context, self.as_of)
+
+    @layer
+    def signals_long(self) -> DataFrame:
+        from kinfold.operators import signals
+
+        return signals.signals_long(self.signals)
+
+    @layer
+    def applicability(self) -> DataFrame:
+        from kinfold.functions.rules import weights_table
+        from kinfold.operators import scoring
+
+        return scoring.signal_applicability(self.signals_long, weights_table(self.spark))
+
+    @layer
+    def scores(self) -> DataFrame:
+        from kinfold.operators import scoring
+
+        return scoring.person_scores(self.applicability, self.context)
+
+    @layer
+    def weighted(self) -> DataFrame:
+        from kinfold.operators import scoring
+
+        return scoring.weighted_scores(scoring.story_potential(self.scores))
+
+    @layer
+    def branch_scores(self) -> DataFrame:
+        from kinfold.operators import scoring
+
+        return scoring.branch_scores(self.weighted)
+
+    @layer
+    def integrity(self) -> DataFrame:
+        from kinfold.operators import scoring
+
+        return scoring.integrity_priority(self.applicability, self.lineage)
+
+    @layer
+    def narrative(self) -> DataFrame:
+        from kinfold.operators import scoring
+
+        return scoring.narrative_priority(self.applicability, self.lineage)
+
+    @layer
+    def fire_rates(self) -> DataFrame:
+        from kinfold.operators import calibration
+
+        return calibration.signal_fire_rates(self.signals_long)
+
+    @layer
+    def cousins(self) -> DataFrame:
+        from kinfold.operators import pedigree
+
+        return pedigree.cousin_coverage(self.depth, self.relationships, self.branches)
+
+    @layer
+    def ancestor_coverage(self) -> DataFrame:
+        from kinfold.operators import pedigree
+
+        return pedigree.ancestor_coverage(self.depth, self.life, self.branches, self.coverage, self.fact_summary,
+                                          self.person_dna)

@@ -670,3 +670,238 @@ def dna_path_audit(spark: SparkSession, folder: str) -> DataFrame:
 def dna_ancestor_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Common ancestors that no DNA match's path runs through."""
     return select_columns(_p(spark, folder).dna_ancestors, "tree_id bigint, person_id string, unverified boolean")
+
+
+# ---- pedigree reports -----------------------------------------------------------------------
+def cousin_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per branch: siblings of depth-3 and depth-4 ancestors with descendants two or four steps down."""
+    return _p(spark, folder).cousins
+
+
+def ancestor_coverage_view(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per ancestor up to generation 6 with birth, marriage, death and census coverage and DNA flag."""
+    return _p(spark, folder).ancestor_coverage
+
+
+def generation_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per generation: ancestors, covered births, marriages and deaths, DNA confirmations."""
+    from kinfold.operators import pedigree
+
+    return pedigree.generation_coverage(_p(spark, folder).ancestor_coverage)
+
+
+# ---- canonical places -----------------------------------------------------------------------
+def create_canonical_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Each place variant with its active canonical place, seeded from place keys."""
+    return select_columns(
+        _p(spark, folder).place_assignments,
+        "tree_id bigint, variant_id string, place_key string, canonical_id string, preferred_name string, "
+        "country string",
+    )
+
+
+def merge_places_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict for every place merge request against the canonical places of its tree."""
+    from kinfold.operators import places
+
+    p = _p(spark, folder)
+    plan = places.merge_plan(p.table("place_merge_requests"), p.canonicals, p.place_assignments)
+    return select_columns(
+        plan,
+        "tree_id bigint, source_id string, target_id string, reason string, verdict string, source_name string, "
+        "target_name string, variants_affected bigint",
+    )
+
+
+# ---- signals and scores ---------------------------------------------------------------------
+def current_story_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Current story state per person from the repeatedly edited story record."""
+    return select_columns(
+        _p(spark, folder).story,
+        "tree_id bigint, person_id string, story_written boolean, story_title string, story_doc_id string, "
+        "story_url string, published_at date, updated_at timestamp",
+    )
+
+
+def document_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person: citations, uncovered citations and document, transcript and comparison flags."""
+    return _p(spark, folder).doc_context
+
+
+def detect_research_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide row per person: 42 research signals (fired and applicable) with context."""
+    return _p(spark, folder).signals
+
+
+def signals_long(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per person and signal code with whether it fired."""
+    return _p(spark, folder).signals_long.select("tree_id", "person_id", "signal_code", "fired")
+
+
+def signal_applicability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person and signal: weight, category and whether the signal applies."""
+    return _p(spark, folder).applicability
+
+
+def score_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Completeness, evidence and overall scores per person."""
+    return _p(spark, folder).scores
+
+
+def story_potential(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent rank of fired narrative weight, zero for written stories, with a ready flag."""
+    return _p(spark, folder).weighted.select(
+        "tree_id", "person_id", "narrative_fired", "story_written", "story_potential", "story_ready", "overall_score")
+
+
+def weighted_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores scaled by proximity and depth into four ranking scores."""
+    return _p(spark, folder).weighted.select(
+        "tree_id", "person_id", "proximity", "depth", "proximity_factor", "depth_factor", "completeness_score",
+        "evidence_score", "overall_score", "story_potential", "weighted_completeness", "weighted_evidence",
+        "weighted_overall", "weighted_story")
+
+
+def branch_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per branch: head count, mean and minimum scores, stories written and ready, direct ancestors."""
+    return _p(spark, folder).branch_scores
+
+
+def integrity_priority(spark: SparkSession, folder: str) -> DataFrame:
+    """Older integrity priority per person with capped sums, multipliers, reasons and band."""
+    return _p(spark, folder).integrity
+
+
+def narrative_priority(spark: SparkSession, folder: str) -> DataFrame:
+    """Older narrative priority per person with capped category sums, multipliers, reasons and band."""
+    return _p(spark, folder).narrative
+
+
+def health_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Older blended health score per person."""
+    from kinfold.operators import scoring
+
+    p = _p(spark, folder)
+    return scoring.health_scores(p.integrity, p.narrative, p.story)
+
+
+def next_best_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Top three research actions per person and intent."""
+    from kinfold.operators import scoring
+
+    return scoring.next_best_actions(_p(spark, folder).applicability, spark)
+
+
+def score_leaderboard(spark: SparkSession, folder: str, metric: str = "weighted_overall", direction: str = "asc",
+                      k: int = 20) -> DataFrame:
+    """Top k people per tree by a score and direction, with fired narrative signals."""
+    from kinfold.operators import scoring
+
+    return scoring.score_leaderboard(_p(spark, folder).weighted, metric, direction, k)
+
+
+def story_progress(spark: SparkSession, folder: str, goal: int = 50) -> DataFrame:
+    """Per tree: stories written, ready, remaining to a goal, and people."""
+    from kinfold.operators import scoring
+
+    return scoring.story_progress(_p(spark, folder).weighted, goal)
+
+
+def weekly_worklist(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For the next four planned weeks, the top people of the week's branch ranked by the week's mode."""
+    from kinfold.operators import scoring
+
+    p = _p(spark, folder)
+    plan = scoring.default_week_plan(p.branch_scores, p.as_of)
+    return scoring.weekly_worklist(p.weighted, plan, p.as_of, k)
+
+
+def snapshot_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated person and branch score rows appended to the history (each table guarded on rerun)."""
+    from kinfold.plans import jobs
+
+    p = _p(spark, folder)
+    people, _branches = jobs.snapshot_scores(p, p.store.path("history"), p.as_of)
+    return people
+
+
+def latest_snapshots(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
+    """Rows of the n most recent snapshot dates of the person score history."""
+    from kinfold.operators import scoring
+    from kinfold.plans import jobs
+
+    p = _p(spark, folder)
+    history = p.store.path("history")
+    jobs.snapshot_scores(p, history, p.as_of)
+    return scoring.latest_snapshots(spark.read.parquet(f"{history}/people"), n)
+
+
+# ---- calibration ----------------------------------------------------------------------------
+def signal_fire_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of people firing each signal, with warnings."""
+    return _p(spark, folder).fire_rates
+
+
+def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per score dimension: min, exact interpolated percentiles, max, mean, count, counts at 0 and 100."""
+    from kinfold.operators import calibration
+
+    return calibration.score_distribution(_p(spark, folder).weighted)
+
+
+def score_distribution_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate percentiles of each score dimension."""
+    from kinfold.operators import calibration
+
+    return calibration.score_distribution_approx(_p(spark, folder).weighted)
+
+
+def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Per score dimension: counts and shares in floor buckets of 10."""
+    from kinfold.operators import calibration
+
+    return calibration.score_histogram(_p(spark, folder).weighted)
+
+
+def signal_contribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per signal: base score x category weight x fire rate."""
+    from kinfold.functions.rules import category_weights_table, weights_table
+    from kinfold.operators import calibration
+
+    return calibration.signal_contribution(_p(spark, folder).fire_rates, weights_table(spark),
+                                           category_weights_table(spark))
+
+
+def score_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    """Three-by-three completeness against evidence bands, with fixed and tertile cuts."""
+    from kinfold.operators import calibration
+
+    w = _p(spark, folder).weighted
+    return calibration.score_crosstab(w, "fixed").unionByName(calibration.score_crosstab(w, "tertile"))
+
+
+def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Per story cut: unwritten people at or above it, direct ancestors and branches."""
+    from kinfold.operators import calibration
+
+    w = _p(spark, folder).weighted
+    return calibration.threshold_sweep(w, "weighted_story", 60, 100, 1).unionByName(
+        calibration.threshold_sweep(w, "story_potential", 55, 90, 5))
+
+
+def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Data invariants with their violation counts."""
+    from kinfold.functions.rules import weights_table
+    from kinfold.operators import calibration
+
+    p = _p(spark, folder)
+    return calibration.quality_checks(p.places, p.place_assignments, p.signals_long, weights_table(spark), p.scores,
+                                      p.signals)
+
+
+def calibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole calibration job: every calibration report written, then their index of row counts."""
+    from kinfold.plans import jobs
+
+    p = _p(spark, folder)
+    return jobs.calibrate(spark, folder, p.store.path("calibration"))

@@ -163,13 +163,14 @@ def record_fill(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Dat
     last id of earlier blocks.  No task ever sorts a whole file.
     """
     x = lines.withColumn("_block", F.floor(F.col("line_no") / F.lit(block_lines)))
-    w = Window.partitionBy("file_id", "_block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    x = x.withColumn("_fill", F.last("xref_id", ignorenulls=True).over(w))
+    # last id of each block, straight from the lines (a partial aggregate, no sort)
     blocks = x.groupBy("file_id", "_block").agg(
         F.max(F.when(F.col("xref_id").isNotNull(), F.struct("line_no", "xref_id"))).getField("xref_id").alias("_last")
     )
     wb = Window.partitionBy("file_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carry = blocks.select("file_id", "_block", F.last("_last", ignorenulls=True).over(wb).alias("_carry"))
+    w = Window.partitionBy("file_id", "_block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    x = x.withColumn("_fill", F.last("xref_id", ignorenulls=True).over(w))
     out = x.join(carry, ["file_id", "_block"], "left")
     return out.withColumn("record_xref", F.coalesce("_fill", "_carry")).drop("_block", "_fill", "_carry")
 

@@ -21,6 +21,22 @@ INPUT_TABLES = (
 )
 
 
+# Large line-oriented inputs whose per-row parsing should use every core.
+SPREAD_TABLES = ("export_lines",)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the cluster has cores.
+
+    A large table arrives as many files and splits and is left alone; a table
+    held in one or two row groups would otherwise be parsed by one or two tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class TableSource:
     """Reads `<folder>/<name>.parquet` tables of one dataset.
 
@@ -35,7 +51,10 @@ class TableSource:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        df = self.spark.read.parquet(self.path(name))
+        if name in SPREAD_TABLES:
+            df = spread(df)
+        return df
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import unicodedata
 from collections import Counter
 
 import duckdb
@@ -14,6 +15,7 @@ from kinfold.sources.tables import INPUT_TABLES
 def duck(folder: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.create_function("nfkd", lambda v: unicodedata.normalize("NFKD", v), ["VARCHAR"], "VARCHAR")
     for t in INPUT_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     cur = con.execute(sql)

@@ -53,7 +53,7 @@ def title_category(title: Column) -> Column:
 
 
 def _name_key(c: Column) -> Column:
-    """Lower-case, trimmed, with a trailing Jr / Sr / Jnr / Snr (optionally bracketed) removed."""
+    """A forename lower-cased and trimmed, with a trailing Jr / Sr / Jnr / Snr (optionally bracketed) removed."""
     return F.trim(F.regexp_replace(F.lower(F.trim(c)), SUFFIX_PATTERN, ""))
 
 
@@ -97,11 +97,11 @@ def person_aliases(fams: DataFrame, kids: DataFrame, life: DataFrame) -> DataFra
 def _people_keys(life: DataFrame, aliases: DataFrame) -> DataFrame:
     """(tree, person, surname key, forename key, via_alias) for direct surnames and aliases."""
     direct = life.select(
-        "tree_id", "person_id", _name_key(F.col("surname")).alias("_sk"), _name_key(F.col("given_name")).alias("_fk"),
+        "tree_id", "person_id", norm_text("surname").alias("_sk"), _name_key(F.col("given_name")).alias("_fk"),
         F.lit(False).alias("via_alias"),
     )
     alias = aliases.join(life.select("tree_id", "person_id", "given_name"), ["tree_id", "person_id"]).select(
-        "tree_id", "person_id", _name_key(F.col("alias")).alias("_sk"), _name_key(F.col("given_name")).alias("_fk"),
+        "tree_id", "person_id", norm_text("alias").alias("_sk"), _name_key(F.col("given_name")).alias("_fk"),
         F.lit(True).alias("via_alias"),
     )
     return direct.unionByName(alias).where(F.col("_sk").isNotNull() & (F.col("_sk") != ""))
@@ -117,7 +117,7 @@ def _forename_ok(a: Column, b: Column) -> Column:
 
 def match_candidates(trans: DataFrame, life: DataFrame, aliases: DataFrame) -> DataFrame:
     docs = _documents(trans).select(
-        "file_id", "tree_id", _name_key(F.col("surname")).alias("_sk"), _name_key(F.col("forename")).alias("_dfk")
+        "file_id", "tree_id", norm_text("surname").alias("_sk"), _name_key(F.col("forename")).alias("_dfk")
     ).withColumn("_tok", _first_token(F.col("_dfk")))
     people = _people_keys(life, aliases).where(F.col("_fk").isNotNull() & (F.col("_fk") != "")).withColumn(
         "_tok", _first_token(F.col("_fk"))
@@ -200,7 +200,7 @@ def match_documents(cands: DataFrame, trans: DataFrame, life: DataFrame, prox: D
 
 def match_diagnostics(trans: DataFrame, matches: DataFrame, life: DataFrame, aliases: DataFrame) -> DataFrame:
     docs = _documents(trans).join(matches.select("file_id"), "file_id", "left_anti").select(
-        "file_id", "tree_id", _name_key(F.col("surname")).alias("_sk"), _name_key(F.col("forename")).alias("_dfk")
+        "file_id", "tree_id", norm_text("surname").alias("_sk"), _name_key(F.col("forename")).alias("_dfk")
     )
     people = _people_keys(life, aliases)
     hits = docs.join(people, ["tree_id", "_sk"], "left")

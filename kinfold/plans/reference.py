@@ -19,9 +19,30 @@ def reference_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
-    """The SQL of `name` with every placeholder expanded."""
+def _body(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
     lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
-    body = "\n".join(lines).strip().rstrip(";")
-    return _PLACEHOLDER.sub(lambda m: reference_sql(m.group(1)), body)
+    return "\n".join(lines).strip().rstrip(";")
+
+
+def reference_sql(name: str) -> str:
+    """The SQL of `name` with every placeholder expanded."""
+    return _PLACEHOLDER.sub(lambda m: reference_sql(m.group(1)), _body(name))
+
+
+def reference_steps(name: str) -> list[tuple[str, str]]:
+    """(query, SQL) for `name` and every query it uses, dependencies first.
+
+    In each step's SQL a placeholder reads the result of an earlier step from a
+    table named ``ref_<query>``, so an engine can compute each shared step once.
+    """
+    order: list[str] = []
+
+    def visit(n: str) -> None:
+        for dep in _PLACEHOLDER.findall(_body(n)):
+            visit(dep)
+        if n not in order:
+            order.append(n)
+
+    visit(name)
+    return [(n, _PLACEHOLDER.sub(lambda m: f"SELECT * FROM ref_{m.group(1)}", _body(n))) for n in order]

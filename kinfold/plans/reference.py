@@ -15,10 +15,19 @@ SQL_DIR = Path(__file__).with_name("sql")
 _PLACEHOLDER = re.compile(r"\{\{(\w+)\}\}")
 
 
+# Functions the tests register in their embedded engine; SQL using them is for the tests only.
+TEST_FUNCTIONS = ("nfkd(",)
+
+
 def reference_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
+def portable_names() -> list[str]:
+    """Queries whose SQL runs on a plain engine, with no test-registered function."""
+    return [n for n in reference_names() if not any(f in reference_sql(n) for f in TEST_FUNCTIONS)]
+
+
 def _body(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
     lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]

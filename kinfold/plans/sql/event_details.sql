@@ -1,7 +1,21 @@
--- Events with their parsed date, one point date, its year and the country of their place.
+-- Events with their parsed date, one point date, its year and the country named by the last token of their place.
 WITH ev AS ({{generate_events}}),
 d AS ({{parse_event_dates}}),
-v AS ({{normalise_places}}),
+pt AS (
+  SELECT DISTINCT tree_id, place_raw,
+         lower(list_filter(list_transform(string_split_regex(regexp_replace(place_raw, '\s+', ' ', 'g'), '[,;/]'), lambda t: trim(t)), lambda t: t <> '')[-1]) AS last_token
+  FROM ev WHERE place_raw IS NOT NULL
+),
+v AS (
+  SELECT tree_id, place_raw,
+         CASE last_token
+           WHEN 'england' THEN 'England' WHEN 'scotland' THEN 'Scotland' WHEN 'wales' THEN 'Wales'
+           WHEN 'ireland' THEN 'Ireland' WHEN 'eire' THEN 'Ireland' WHEN 'uk' THEN 'United Kingdom'
+           WHEN 'u.k.' THEN 'United Kingdom' WHEN 'united kingdom' THEN 'United Kingdom'
+           WHEN 'usa' THEN 'United States' WHEN 'united states' THEN 'United States'
+           WHEN 'canada' THEN 'Canada' WHEN 'australia' THEN 'Australia' END AS country
+  FROM pt
+),
 x AS (
   SELECT e.tree_id, e.event_id, e.record_xref, e.type, e.subtype, e.value, e.place_raw, e.date_raw,
          d.date_type, d.date_start, d.date_end, v.country AS country_inferred,

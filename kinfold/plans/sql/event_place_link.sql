@@ -1,5 +1,4 @@
--- Each event with the variant of its exact raw place text.
-WITH ev AS ({{generate_events}}),
-v AS ({{normalise_places}})
-SELECT e.tree_id, e.event_id, e.place_raw, v.variant_id
-FROM ev e LEFT JOIN v ON v.tree_id = e.tree_id AND v.place_raw = e.place_raw
+-- Each event with the variant of its exact raw place text (a variant's id is the SHA-256 of that text).
+WITH ev AS ({{generate_events}})
+SELECT tree_id, event_id, place_raw, CASE WHEN place_raw IS NOT NULL THEN sha256(place_raw) END AS variant_id
+FROM ev

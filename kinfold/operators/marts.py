@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinfold.operators.standardise import OPEN_END, OPEN_START
@@ -190,36 +190,50 @@ def person_fact_summary(timeline: DataFrame, life: DataFrame, rel: DataFrame, fa
     """Per-person counts of marriages, children, parents, occupations, residences, census flags, precisions."""
     prec = dates.select("tree_id", "event_id", "precision")
     t = timeline.join(prec, ["tree_id", "event_id"], "left")
+    # One row per (person, event) first, so every "distinct events" count below is a plain sum and the
+    # aggregate needs no Expand of the rows per distinct column.
+    role = F.col("role")
+    pe = t.groupBy("tree_id", "person_id", "event_id").agg(
+        F.first("type").alias("type"),
+        F.max(role.isin("father", "mother").cast("int")).alias("_parent"),
+        F.max((role == "principal").cast("int")).alias("_principal"),
+        F.first("value").alias("value"),
+        F.first("country_inferred").alias("country_inferred"),
+        F.first("year_parsed").alias("year_parsed"),
+        F.first("date_parsed").alias("date_parsed"),
+        F.first("precision").alias("precision"),
+    )
     ty = F.col("type")
+
+    def n_events(cond: Column) -> Column:
+        return F.sum(F.when(cond, 1).otherwise(0))
+
     census_flags = [
         F.max(F.when(ty.isin("RESI", "CENS") & (F.col("year_parsed") == y), 1).otherwise(0)).alias(f"census_{y}")
         for y in years
     ]
-    g = t.groupBy("tree_id", "person_id").agg(
-        F.count_distinct(F.when(ty == "MARR", F.col("event_id"))).alias("num_marriages"),
-        F.count_distinct(F.when((ty == "BIRT") & F.col("role").isin("father", "mother"), F.col("event_id"))).alias(
-            "num_child_births"
-        ),
-        F.count_distinct(F.when(ty == "_MILT", F.col("event_id"))).alias("num_military"),
-        F.count_distinct(F.when(ty == "OCCU", F.lower(F.trim("value")))).alias("num_occupations"),
-        F.count_distinct(F.when(ty.isin("RESI", "CENS"), F.col("event_id"))).alias("num_residences"),
-        F.count_distinct(F.when(ty.isin("EMIG", "IMMI"), F.col("event_id"))).alias("num_migration"),
-        F.count_distinct("country_inferred").alias("num_countries"),
-        F.count_distinct(F.when(ty.isin("BURI", "CREM"), F.col("event_id"))).alias("num_burials"),
+    parent_birth = (ty == "BIRT") & (F.col("_parent") == 1)
+    g = pe.groupBy("tree_id", "person_id").agg(
+        n_events(ty == "MARR").alias("num_marriages"),
+        n_events(parent_birth).alias("num_child_births"),
+        n_events(ty == "_MILT").alias("num_military"),
+        F.size(F.collect_set(F.when(ty == "OCCU", F.lower(F.trim("value"))))).alias("num_occupations"),
+        n_events(ty.isin("RESI", "CENS")).alias("num_residences"),
+        n_events(ty.isin("EMIG", "IMMI")).alias("num_migration"),
+        F.size(F.collect_set("country_inferred")).alias("num_countries"),
+        n_events(ty.isin("BURI", "CREM")).alias("num_burials"),
         *census_flags,
-        F.min(F.when((ty == "BIRT") & (F.col("role") == "principal"), F.struct("date_parsed", "precision"))).getField(
+        F.min(F.when((ty == "BIRT") & (F.col("_principal") == 1), F.struct("date_parsed", "precision"))).getField(
             "precision"
         ).alias("birth_date_precision"),
-        F.min(F.when((ty == "DEAT") & (F.col("role") == "principal"), F.struct("date_parsed", "precision"))).getField(
+        F.min(F.when((ty == "DEAT") & (F.col("_principal") == 1), F.struct("date_parsed", "precision"))).getField(
             "precision"
         ).alias("death_date_precision"),
         F.min(F.when(ty == "MARR", F.struct("date_parsed", "precision"))).getField("precision").alias(
             "marriage_date_precision"
         ),
         F.min(F.when(ty == "MARR", F.col("year_parsed"))).alias("earliest_marriage_year"),
-        F.sort_array(
-            F.collect_list(F.when((ty == "BIRT") & F.col("role").isin("father", "mother"), F.col("date_parsed")))
-        ).alias("_child_dates"),
+        F.sort_array(F.collect_list(F.when(parent_birth, F.col("date_parsed")))).alias("_child_dates"),
     )
     gaps = F.aggregate(
         F.sequence(F.lit(1), F.greatest(F.size("_child_dates") - 1, F.lit(0))),

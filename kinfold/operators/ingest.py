@@ -15,7 +15,8 @@ from kinfold.functions.udfs import fold_file_hashes
 
 MANIFEST_COLUMNS = ["tree_id", "file_id", "file_name", "path", "size", "synced_at"]
 
-# LEVEL [@XREF@] TAG [VALUE]; groups: level token, xref, tag, value.
+# LEVEL [@XREF@] TAG [VALUE]; groups: level token, xref, tag, value.  The parser splits on single
+# spaces instead (same parts, see parse_lines); the pattern states the line format.
 LINE_PATTERN = r"^([^ ]+)(?: (@[^ ]*@))?(?: ([^ ]+))?(?: (.*))?$"
 
 # Lines per block for order-dependent work on one file.  A file is split into
@@ -45,10 +46,17 @@ def parse_lines(export_lines: DataFrame, manifest: DataFrame) -> DataFrame:
     clean = F.regexp_replace(F.regexp_replace(F.col("text"), "^\ufeff", ""), r"\s+$", "")
     x = export_lines.select("file_id", "line_no", clean.alias("t")).where(F.col("t") != "")
     x = x.join(files, "file_id")
-    lvl = F.regexp_extract("t", LINE_PATTERN, 1)
-    xref = F.nullif(F.regexp_extract("t", LINE_PATTERN, 2), F.lit(""))
-    tag = F.nullif(F.regexp_extract("t", LINE_PATTERN, 3), F.lit(""))
-    value = F.nullif(F.regexp_extract("t", LINE_PATTERN, 4), F.lit(""))
+    # Two plain splits on single spaces give the same parts as LINE_PATTERN without running a
+    # backtracking regex four times per line: a second token shaped '@...@' is the record id and
+    # shifts the tag and value one place right.
+    p4 = F.split("t", " ", 4)
+    p3 = F.split("t", " ", 3)
+    second = F.get(p4, 1)
+    has_xref = second.startswith("@") & second.endswith("@") & (F.length(second) >= 2)
+    lvl = F.get(p4, 0)
+    xref = F.when(has_xref, second)
+    tag = F.nullif(F.when(has_xref, F.get(p4, 2)).otherwise(F.get(p3, 1)), F.lit(""))
+    value = F.nullif(F.when(has_xref, F.get(p4, 3)).otherwise(F.get(p3, 2)), F.lit(""))
     level = lvl.try_cast("int")
     ok = lvl.rlike("^[0-9]+$") & tag.isNotNull() & level.isNotNull()
     return x.select(

@@ -198,3 +198,29 @@ def test_matches_brute_force_on_test_data(spark, sf001):
     assert got_shape == {
         k: (len(s), round_half_up(len(s) * 100.0 / 63, 4), m, round_half_up(m * 100.0 / 21, 4)) for k, (s, m) in shape.items()
     }
+
+
+def test_dna_audits_follow_tagged_paths(spark, sf001):
+    names = {(r.tree_id, r.tag_id): r.name for r in queries.tags(spark, sf001).collect()}
+    tagged = defaultdict(set)
+    for r in queries.person_tags(spark, sf001).collect():
+        tagged[(r.tree_id, r.person_id)].add(names.get((r.tree_id, r.tag_id)))
+    paths = {(r.tree_id, r.person_id): list(r.path) for r in queries.ancestral_depth_and_proximity(spark, sf001).collect()}
+    matched = {(r.tree_id, r.person_id) for r in queries.build_dna_gold(spark, sf001).collect() if r.role == "match"}
+
+    def has(tree, person, name):
+        return name in tagged.get((tree, person), set())
+
+    want_path = {}
+    for key in matched:
+        if key in paths:
+            p = paths[key]
+            ok = has(key[0], p[0], "Common Ancestor") and all(has(key[0], n, "DNA Connection") for n in p[1:-1])
+            want_path[key] = not ok
+    got_path = {(r.tree_id, r.person_id): r.incomplete for r in queries.dna_path_audit(spark, sf001).collect()}
+    assert got_path == want_path
+
+    on_paths = {(k[0], n) for k in matched if k in paths for n in paths[k]}
+    want_anc = {k: k not in on_paths for k, tags in tagged.items() if "Common Ancestor" in tags}
+    got_anc = {(r.tree_id, r.person_id): r.unverified for r in queries.dna_ancestor_audit(spark, sf001).collect()}
+    assert got_anc == want_anc

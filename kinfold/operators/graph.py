@@ -44,7 +44,8 @@ def _bfs(store: LayerStore, seeds: DataFrame, edges: DataFrame, src: str, dst: s
         level += 1
         if level > max_rounds:
             raise ValueError(f"{name}: walk exceeds {max_rounds} levels")
-        visited = store.scratch(visited.unionByName(nxt.select("tree_id", "person_id")), f"{name}_seen")
+        # the visited set is the union of the written rounds: a few Parquet scans, never rewritten
+        visited = visited.unionByName(nxt.select("tree_id", "person_id"))
         frontier = nxt
         rounds.append(nxt)
     out = rounds[0]

@@ -1,9 +1,9 @@
 """Canonical places: seed from place keys, resolve merge pointers, check and apply merge batches.
 
-Merge pointers form a forest that is resolved by repeated pointer-following
-joins until nothing changes; a merge batch is checked set-based, and cycles in
-a batch are found by peeling requests whose source nobody points at until only
-cycles remain — exact for any chain length.
+Merge pointers form a forest that is resolved by pointer doubling (each round
+every place jumps to its target's target, so a chain of length L settles in
+about log2(L) rounds); a merge batch is checked set-based, and cycles in a
+batch are found the same way — exact for any chain length.
 """
 
 from __future__ import annotations
@@ -39,21 +39,38 @@ def seed_canonicals(variants: DataFrame, existing: DataFrame) -> DataFrame:
     return existing.unionByName(new)
 
 
+def _jump(ptr: DataFrame) -> DataFrame:
+    """One doubling step of a pointer table (tree_id, node_id, to_id): every node jumps to its target's target."""
+    nxt = ptr.select("tree_id", F.col("node_id").alias("to_id"), F.col("to_id").alias("_to2"))
+    return ptr.join(nxt, ["tree_id", "to_id"], "left").select(
+        "tree_id", "node_id", F.coalesce("_to2", "to_id").alias("to_id"))
+
+
+def _settle(ptr: DataFrame, rounds: int) -> DataFrame:
+    """Apply `rounds` doubling steps, cutting the lineage after each (reliable checkpoint)."""
+    for _ in range(rounds):
+        ptr = _jump(ptr).checkpoint()
+    return ptr
+
+
 def resolve_pointers(canon: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(tree_id, canonical_id, final_id): each place followed through merged_into to an active place."""
-    step = canon.select(
-        "tree_id", "canonical_id",
+    """(tree_id, canonical_id, final_id): each place followed through merged_into to an active place.
+
+    Pointer doubling: after r rounds every place has moved 2^r steps along its chain, so chains of any
+    length settle in a logarithmic number of rounds.  A chain that never settles contains a cycle.
+    """
+    ptr = canon.select(
+        "tree_id", F.col("canonical_id").alias("node_id"),
         F.when(~F.col("is_active") & F.col("merged_into").isNotNull(), F.col("merged_into")).otherwise(
-            F.col("canonical_id")).alias("final_id"),
-    )
-    nxt = step.select("tree_id", F.col("canonical_id").alias("final_id"), F.col("final_id").alias("_n"))
-    cur = step
+            F.col("canonical_id")).alias("to_id"),
+    ).checkpoint()
     for _ in range(max_rounds):
-        moved = cur.join(nxt, ["tree_id", "final_id"], "left").select(
-            "tree_id", "canonical_id", F.coalesce("_n", "final_id").alias("final_id"), F.col("final_id").alias("_prev"))
-        if moved.where(F.col("final_id") != F.col("_prev")).isEmpty():
-            return moved.drop("_prev")
-        cur = moved.drop("_prev")
+        moved = _jump(ptr).checkpoint()
+        changed = moved.join(ptr.withColumnRenamed("to_id", "_before"), ["tree_id", "node_id"]).where(
+            F.col("to_id") != F.col("_before"))
+        if changed.isEmpty():
+            return moved.select("tree_id", F.col("node_id").alias("canonical_id"), F.col("to_id").alias("final_id"))
+        ptr = moved
     raise ValueError("merge pointers do not settle; they contain a cycle")
 
 
@@ -69,16 +86,22 @@ def assign_variants(variants: DataFrame, canon: DataFrame) -> DataFrame:
                     "country")
 
 
-def _cycle_edges(edges: DataFrame, max_rounds: int = 1 << 20) -> DataFrame:
-    """Edges (tree, source, target) that lie on a cycle: peel edges whose source has no incoming edge."""
-    cur = edges
-    for _ in range(max_rounds):
-        indeg = cur.select("tree_id", F.col("target_id").alias("source_id")).distinct()
-        kept = cur.join(indeg, ["tree_id", "source_id"], "left_semi")
-        if kept.count() == cur.count():
-            return kept
-        cur = kept
-    return cur
+def _cycle_edges(edges: DataFrame) -> DataFrame:
+    """Edges (tree, source, target) that lie on a cycle, where every source has at most one target.
+
+    Following targets (a node without an edge stays put) for at least as many steps as there are
+    nodes ends every walk on a cycle or at a dead end, and every cycle node is such an end.  So the
+    edges on cycles are those whose source is a walk end that still has an edge.  The step count is
+    reached by pointer doubling in a logarithmic number of rounds.
+    """
+    nodes = edges.select("tree_id", F.col("source_id").alias("node_id")).unionByName(
+        edges.select("tree_id", F.col("target_id").alias("node_id"))).distinct()
+    n = max(nodes.count(), 1)
+    ptr = nodes.join(edges.select("tree_id", F.col("source_id").alias("node_id"), F.col("target_id").alias("to_id")),
+                     ["tree_id", "node_id"], "left").select(
+        "tree_id", "node_id", F.coalesce("to_id", "node_id").alias("to_id")).checkpoint()
+    ends = _settle(ptr, max(1, (n - 1).bit_length())).select("tree_id", F.col("to_id").alias("source_id")).distinct()
+    return edges.join(ends, ["tree_id", "source_id"], "left_semi")
 
 
 def merge_plan(requests: DataFrame, canon: DataFrame, assigned: DataFrame) -> DataFrame:

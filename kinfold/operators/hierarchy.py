@@ -72,19 +72,22 @@ def enrich_lines(filled: DataFrame, max_level: int | None = None) -> DataFrame:
         F.when(src.getField("level") == 0, src.getField("line_no")).alias("source_root_line_no"),
         F.when(src.getField("level") > 0, src.getField("line_no")).alias("citation_root_line_no"),
     )
+    # Fold continuations with a second window keyed by the owner line (the line itself, or the parent of
+    # a CONC/CONT line).  Owners and their continuations share the record, so the rows are already
+    # clustered by (file_id, record_xref) from the first window: no shuffle and no join is needed.
+    is_cont = F.col("tag").isin(CONTINUATION_TAGS)
+    owner = F.when(is_cont & F.col("parent_line_no").isNotNull(), F.col("parent_line_no")).otherwise(F.col("line_no"))
     piece = F.when(F.col("tag") == "CONT", F.concat(F.lit("\n"), F.coalesce("value", F.lit("")))).otherwise(
         F.coalesce("value", F.lit(""))
     )
-    frags = (
-        x.where(F.col("tag").isin(CONTINUATION_TAGS) & F.col("parent_line_no").isNotNull())
-        .groupBy("file_id", F.col("parent_line_no").alias("line_no"))
-        .agg(F.array_sort(F.collect_list(F.struct(F.col("line_no").alias("l"), piece.alias("p")))).alias("_frags"))
-        .select("file_id", "line_no", F.array_join(F.transform("_frags", lambda f: f.p), "").alias("_cont"))
+    x = x.withColumn("_owner", owner)
+    wo = Window.partitionBy("file_id", "record_xref", "_owner").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
     )
-    owners = x.where(~F.col("tag").isin(CONTINUATION_TAGS))
-    out = owners.join(frags, ["file_id", "line_no"], "left")
-    return out.withColumn("full_text", F.concat(F.coalesce("value", F.lit("")), F.coalesce("_cont", F.lit("")))).drop(
-        "_cont"
+    cont = F.array_join(F.collect_list(F.when(is_cont, piece)).over(wo), "")
+    out = x.withColumn("_cont", cont).where(~is_cont)
+    return out.withColumn("full_text", F.concat(F.coalesce("value", F.lit("")), F.col("_cont"))).drop(
+        "_cont", "_owner"
     )
 
 

@@ -224,3 +224,25 @@ def test_dna_audits_follow_tagged_paths(spark, sf001):
     want_anc = {k: k not in on_paths for k, tags in tagged.items() if "Common Ancestor" in tags}
     got_anc = {(r.tree_id, r.person_id): r.unverified for r in queries.dna_ancestor_audit(spark, sf001).collect()}
     assert got_anc == want_anc
+
+
+def test_multiplier_breakdown_keeps_the_largest_cells(spark, sf001):
+    cells = defaultdict(int)
+    for r in queries.lineage_context(spark, sf001).collect():
+        cells[(r.tree_id, r.proximity, r.depth)] += 1
+
+    def mult(p, d):
+        pm = {0: 1.5, 1: 1.25, 2: 1.0}.get(p, 0.8)
+        dm = 1.0 if d is None else 1.4 if d <= 4 else 1.2 if d <= 6 else 1.1 if d <= 8 else 1.0
+        return round_half_up(pm * dm, 2)
+
+    by_tree = defaultdict(list)
+    for (tree, p, d), n in cells.items():
+        by_tree[tree].append((-n, p, d is None, d if d is not None else 0, n, d))
+    want = {}
+    for tree, rows in by_tree.items():
+        for _, p, _, _, n, d in sorted(rows)[:20]:
+            want[(tree, p, d)] = (n, mult(p, d))
+    got = {(r.tree_id, r.proximity, r.depth): (r.people, r.multiplier)
+           for r in queries.multiplier_breakdown(spark, sf001).collect()}
+    assert got == want

@@ -6,7 +6,7 @@ Every attribute pivot is one aggregation: "first" means the lowest line_no
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions.columns import first_by_line, greatest_of, sha256_hex
@@ -29,29 +29,47 @@ def _child_pivot(h: DataFrame, owner: str, tags: list[str], value: str, names: l
     )
 
 
-def events(h: DataFrame, notes: DataFrame) -> DataFrame:
-    """One row per event root line in person and family records."""
-    ev = h.where(
-        (F.col("line_no") == F.col("event_line_no"))
-        & ~F.col("blocked")
-        & (F.col("record_xref").startswith("@I") | F.col("record_xref").startswith("@F"))
-    ).select("tree_id", "file_id", "record_xref", "line_no", F.col("tag").alias("type"), "value")
-    attrs = _child_pivot(h, "parent_line_no", ["DATE", "PLAC", "TYPE"], "value", ["date_raw", "place_raw", "subtype"])
-    ev = ev.join(attrs, ["tree_id", "file_id", "line_no"], "left")
-    w_seq = Window.partitionBy("tree_id", "record_xref").orderBy("line_no")
-    w_ord = Window.partitionBy("tree_id", "record_xref", "type").orderBy("line_no")
-    ev = ev.withColumn("sequence", F.row_number().over(w_seq).cast("int")).withColumn(
-        "ordinal", F.row_number().over(w_ord).cast("int")
-    )
+def events(h: DataFrame) -> DataFrame:
+    """One row per event root line in person and family records.
+
+    Everything an event needs lies in its own record, so one shuffle by (tree_id, record_xref) serves all
+    of it with windows and no joins: the event's position is a running count of event rows, its ordinal a
+    running count per tag, and its first DATE, PLAC and TYPE children and its notes come from a window
+    keyed by the event line (direct children only for the attributes; unblocked NOTE lines under the event,
+    in line order, for the note).
+    """
+    rec = h.where(F.col("record_xref").startswith("@I") | F.col("record_xref").startswith("@F"))
+    is_event = (F.col("line_no") == F.col("event_line_no")) & ~F.col("blocked")
+    x = rec.select(
+        "tree_id", "file_id", "record_xref", "line_no", "tag", "value", "full_text", "parent_line_no",
+        "event_line_no", "blocked", is_event.cast("int").alias("_ev"),
+    ).repartition("tree_id", "record_xref")
+    upto = (Window.unboundedPreceding, Window.currentRow)
+    w_seq = Window.partitionBy("tree_id", "record_xref").orderBy("line_no").rowsBetween(*upto)
+    w_ord = Window.partitionBy("tree_id", "record_xref", "tag").orderBy("line_no").rowsBetween(*upto)
+    w_ev = Window.partitionBy("tree_id", "record_xref", "event_line_no").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    kid = F.col("parent_line_no") == F.col("event_line_no")
+
+    def first_child(tag: str) -> Column:
+        return F.min(F.when(kid & (F.col("tag") == tag), F.struct("line_no", "value"))).over(w_ev).getField("value")
+
+    notes = F.collect_list(F.when((F.col("tag") == "NOTE") & ~F.col("blocked"), F.col("full_text"))).over(w_ev)
+    ev = x.select(
+        "*",
+        F.sum("_ev").over(w_seq).cast("int").alias("sequence"),
+        F.sum("_ev").over(w_ord).cast("int").alias("ordinal"),
+        first_child("DATE").alias("date_raw"),
+        first_child("PLAC").alias("place_raw"),
+        first_child("TYPE").alias("subtype"),
+        notes.alias("_notes"),
+    ).where(F.col("_ev") == 1)
     ev = ev.withColumn(
-        "event_id", sha256_hex(F.concat_ws("|", "record_xref", "type", F.col("sequence").cast("string")))
-    )
-    en = notes.where(F.col("owner_kind") == "event").select(
-        "file_id", F.col("owner_line_no").alias("line_no"), "note"
+        "event_id", sha256_hex(F.concat_ws("|", "record_xref", "tag", F.col("sequence").cast("string")))
     )
-    ev = ev.join(en, ["file_id", "line_no"], "left")
     return ev.select(
-        "tree_id", "event_id", "record_xref", "line_no", "type", "subtype", "value", "date_raw", "place_raw", "note",
+        "tree_id", "event_id", "record_xref", "line_no", F.col("tag").alias("type"), "subtype", "value", "date_raw",
+        "place_raw", F.when(F.size("_notes") > 0, F.array_join("_notes", "\n\n")).alias("note"),
         "sequence", "ordinal", "file_id",
     )
 

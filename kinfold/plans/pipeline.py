@@ -126,7 +126,7 @@ class Pipeline:
     def events(self) -> DataFrame:
         from kinfold.operators import entities
 
-        return entities.events(self.tree_lines, self.notes)
+        return entities.events(self.tree_lines)
 
     @layer
     def sources(self) -> DataFrame:

@@ -87,31 +87,47 @@ def sources(h: DataFrame, notes: DataFrame) -> DataFrame:
     return out.select("tree_id", "source_xref", "title", "author", "publication", "text", "repository_xref", "note")
 
 
+def _citation_fields(h: DataFrame, is_cit: Column, tags: list[str], names: list[str]) -> DataFrame:
+    """Citation lines picked by `is_cit`, each with the first full_text of each tag among the lines under it.
+
+    Only the citation lines and the tagged lines below citations are shuffled, once, by the citation they
+    belong to; a window over that group reads the fields, so no aggregate has to be joined back.
+    """
+    under = F.col("citation_root_line_no").isNotNull() & F.col("tag").isin(tags)
+    x = h.where(is_cit | under).select(
+        "tree_id", "file_id", "record_xref", "line_no", "tag", "value", "full_text", "event_line_no",
+        is_cit.alias("_cit"),
+        F.when(is_cit, F.col("line_no")).otherwise(F.col("citation_root_line_no")).alias("_owner"),
+    )
+    w = Window.partitionBy("tree_id", "file_id", "_owner")
+    fields = [
+        F.min(F.when(~F.col("_cit") & (F.col("tag") == t), F.struct("line_no", "full_text"))).over(w)
+        .getField("full_text").alias(n)
+        for t, n in zip(tags, names)
+    ]
+    return x.select("*", *fields).where(F.col("_cit"))
+
+
 def event_citations(h: DataFrame, ev: DataFrame) -> DataFrame:
     """Source citations made inside events."""
-    cit = h.where((F.col("tag") == "SOUR") & (F.col("level") >= 2) & F.col("event_line_no").isNotNull()).select(
-        "tree_id", "file_id", "line_no", F.col("value").alias("source_xref"), "event_line_no"
-    )
-    cit = cit.join(
-        ev.select("file_id", F.col("line_no").alias("event_line_no"), "event_id"), ["file_id", "event_line_no"]
-    )
     tags = ["DATE", "PAGE", "TEXT", "NOTE", "WWW", "_APID", "_HPID", "_WPID"]
     names = ["date_raw", "page", "text", "note", "url", "apid", "hpid", "wpid"]
-    attrs = _child_pivot(h, "citation_root_line_no", tags, "full_text", names)
-    out = cit.join(attrs, ["tree_id", "file_id", "line_no"], "left")
-    return out.select("tree_id", "event_id", "source_xref", "line_no", *names)
+    is_cit = (F.col("tag") == "SOUR") & (F.col("level") >= 2) & F.col("event_line_no").isNotNull()
+    cit = _citation_fields(h, is_cit, tags, names)
+    out = cit.join(
+        ev.select("file_id", F.col("line_no").alias("event_line_no"), "event_id"), ["file_id", "event_line_no"]
+    )
+    return out.select("tree_id", "event_id", F.col("value").alias("source_xref"), "line_no", *names)
 
 
 def person_citations(h: DataFrame) -> DataFrame:
     """Level-1 source citations on person records, outside any event."""
-    cit = h.where((F.col("tag") == "SOUR") & (F.col("level") == 1) & F.col("record_xref").startswith("@I")).select(
-        "tree_id", "file_id", "line_no", F.col("record_xref").alias("person_id"), F.col("value").alias("source_xref")
-    )
     tags = ["PAGE", "DATE", "TEXT", "NOTE", "WWW"]
     names = ["page", "date_raw", "text", "note", "url"]
-    attrs = _child_pivot(h, "citation_root_line_no", tags, "full_text", names)
-    out = cit.join(attrs, ["tree_id", "file_id", "line_no"], "left")
-    return out.select("tree_id", "person_id", "source_xref", "line_no", *names)
+    is_cit = (F.col("tag") == "SOUR") & (F.col("level") == 1) & F.col("record_xref").startswith("@I")
+    cit = _citation_fields(h, is_cit, tags, names)
+    return cit.select("tree_id", F.col("record_xref").alias("person_id"), F.col("value").alias("source_xref"),
+                      "line_no", *names)
 
 
 def split_names(persons: DataFrame) -> DataFrame:

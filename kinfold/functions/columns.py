@@ -60,3 +60,17 @@ def select_columns(df: DataFrame, spec: str) -> DataFrame:
         name, typ = part.strip().split(" ", 1)
         out.append(F.col(name).cast(typ.strip()).alias(name))
     return df.select(*out)
+
+
+# Row bound under which a per-file or per-tree lookup table is broadcast to every task.  Such tables grow
+# with the number of files or trees, never with the number of lines, and at this bound stay near 100 MB.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """`small` marked for broadcast when it has at most `max_rows` rows, else unchanged.
+
+    The count is one cheap job over a table keyed by file or tree.  Beyond the bound the join stays a
+    shuffle join, which adaptive execution splits when one key (one very large file) is skewed.
+    """
+    return F.broadcast(small) if small.count() <= max_rows else small

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinfold.functions.columns import first_by_line, greatest_of, sha256_hex
+from kinfold.functions.columns import bounded_broadcast, first_by_line, greatest_of, sha256_hex
 
 
 def latest_hierarchy(hier: DataFrame, latest: DataFrame) -> DataFrame:
     """Hierarchy rows of each tree's chosen file, with tree_id."""
-    return hier.join(latest.select("file_id", "tree_id"), "file_id")
+    return hier.join(bounded_broadcast(latest.select("file_id", "tree_id")), "file_id")
 
 
 def _child_pivot(h: DataFrame, owner: str, tags: list[str], value: str, names: list[str] | None = None,

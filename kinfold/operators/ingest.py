@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinfold.functions.columns import ratio_or_one
+from kinfold.functions.columns import bounded_broadcast, ratio_or_one
 from kinfold.functions.udfs import fold_file_hashes
 
 MANIFEST_COLUMNS = ["tree_id", "file_id", "file_name", "path", "size", "synced_at"]
@@ -45,7 +45,7 @@ def parse_lines(export_lines: DataFrame, manifest: DataFrame) -> DataFrame:
     files = manifest_files(manifest).select("file_id", "tree_id", "file_name", "synced_at")
     clean = F.regexp_replace(F.regexp_replace(F.col("text"), "^\ufeff", ""), r"\s+$", "")
     x = export_lines.select("file_id", "line_no", clean.alias("t")).where(F.col("t") != "")
-    x = x.join(files, "file_id")
+    x = x.join(bounded_broadcast(files), "file_id")
     # Two plain splits on single spaces give the same parts as LINE_PATTERN without running a
     # backtracking regex four times per line: a second token shaped '@...@' is the record id and
     # shifts the tag and value one place right.
@@ -145,7 +145,7 @@ def ingest_gate(latest: DataFrame, fingerprints: DataFrame, ledger: DataFrame) -
 def landed_lines(lines: DataFrame, gate: DataFrame, ingested_at) -> DataFrame:
     """Parsed lines of accepted files, stamped with the run time."""
     accepted = gate.where(F.col("decision") == "accept").select("file_id")
-    return lines.join(accepted, "file_id", "left_semi").withColumn(
+    return lines.join(bounded_broadcast(accepted), "file_id", "left_semi").withColumn(
         "ingested_at", F.lit(ingested_at).cast("timestamp")
     )
 
@@ -185,7 +185,8 @@ def record_fill(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Dat
 
 def largest_records(filled: DataFrame, latest: DataFrame, k: int = 10) -> DataFrame:
     """The k records with most lines in each tree's chosen export (ties by record id)."""
-    x = filled.join(latest.select("file_id"), "file_id", "left_semi").where(F.col("record_xref").isNotNull())
+    x = filled.join(bounded_broadcast(latest.select("file_id")), "file_id", "left_semi").where(
+        F.col("record_xref").isNotNull())
     counts = x.groupBy("tree_id", "file_id", "record_xref").agg(F.count(F.lit(1)).alias("lines"))
     w = Window.partitionBy("file_id").orderBy(F.desc("lines"), F.asc("record_xref"))
     return (

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinfold.functions.columns import bounded_broadcast
 from kinfold.operators import ingest, scoring
 from kinfold.plans.pipeline import Pipeline
 
@@ -36,7 +37,7 @@ def ingest_export(spark: SparkSession, folder: str, ledger_path: str, landed_pat
         src.table("ingest_ledger").write.mode("overwrite").parquet(ledger_path)
     ledger = spark.read.parquet(ledger_path)
     latest = src.latest
-    lines = src.lines.join(latest.select("file_id"), "file_id", "left_semi")
+    lines = src.lines.join(bounded_broadcast(latest.select("file_id")), "file_id", "left_semi")
     gate = ingest.ingest_gate(latest, ingest.export_fingerprint(lines), ledger)
     gate = src.store.put(gate, "ingest_gate_run")
     landed = ingest.landed_lines(lines, gate, run_ts)

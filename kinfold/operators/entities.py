@@ -74,17 +74,34 @@ def events(h: DataFrame) -> DataFrame:
     )
 
 
-def sources(h: DataFrame, notes: DataFrame) -> DataFrame:
-    """Level-0 source records with their first title, author, publication, text and repository."""
-    src = h.where((F.col("level") == 0) & (F.col("tag") == "SOUR") & F.col("xref_id").isNotNull()).select(
-        "tree_id", "file_id", "line_no", F.col("xref_id").alias("source_xref")
-    )
+def sources(h: DataFrame) -> DataFrame:
+    """Level-0 source records with their first title, author, publication, text and repository, and notes.
+
+    The source line, its level-1 fields and every NOTE under it share the source line as owner (its own
+    line, else the row's source root), so one window per owner reads them all without joins.
+    """
+    root = (F.col("level") == 0) & (F.col("tag") == "SOUR")
     tags = ["TITL", "AUTH", "PUBL", "TEXT", "REPO"]
-    attrs = _child_pivot(h, "parent_line_no", tags, "full_text",
-                         ["title", "author", "publication", "text", "repository_xref"], where=F.col("level") == 1)
-    sn = notes.where(F.col("owner_kind") == "source").select("file_id", F.col("owner_line_no").alias("line_no"), "note")
-    out = src.join(attrs, ["tree_id", "file_id", "line_no"], "left").join(sn, ["file_id", "line_no"], "left")
-    return out.select("tree_id", "source_xref", "title", "author", "publication", "text", "repository_xref", "note")
+    names = ["title", "author", "publication", "text", "repository_xref"]
+    under = F.col("source_root_line_no").isNotNull() & (
+        ((F.col("level") == 1) & F.col("tag").isin(tags)) | (F.col("tag") == "NOTE"))
+    x = h.where(root | under).select(
+        "tree_id", "file_id", "line_no", "level", "tag", "xref_id", "full_text", "parent_line_no",
+        root.alias("_root"), F.when(root, F.col("line_no")).otherwise(F.col("source_root_line_no")).alias("_owner"),
+    )
+    w = Window.partitionBy("tree_id", "file_id", "_owner").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    field = [
+        F.min(F.when((F.col("level") == 1) & (F.col("tag") == t) & (F.col("parent_line_no") == F.col("_owner")),
+                     F.struct("line_no", "full_text"))).over(w).getField("full_text").alias(n)
+        for t, n in zip(tags, names)
+    ]
+    notes = F.collect_list(F.when(F.col("tag") == "NOTE", F.col("full_text"))).over(w)
+    out = x.select("*", *field, notes.alias("_notes")).where(F.col("_root") & F.col("xref_id").isNotNull())
+    return out.select(
+        "tree_id", F.col("xref_id").alias("source_xref"), *names,
+        F.when(F.size("_notes") > 0, F.array_join("_notes", "\n\n")).alias("note"),
+    )
 
 
 def _citation_fields(h: DataFrame, is_cit: Column, tags: list[str], names: list[str]) -> DataFrame:

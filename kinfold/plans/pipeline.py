@@ -132,7 +132,7 @@ class Pipeline:
     def sources(self) -> DataFrame:
         from kinfold.operators import entities
 
-        return entities.sources(self.tree_lines, self.notes)
+        return entities.sources(self.tree_lines)
 
     @layer
     def event_citations(self) -> DataFrame:

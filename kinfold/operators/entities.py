@@ -1,7 +1,10 @@
 """Entity extraction from the nested line table of each tree's chosen export.
 
-Every attribute pivot is one aggregation: "first" means the lowest line_no
-(`min` of a (line_no, value) struct) and "greatest" means string order.
+"First" means the lowest line_no (`min` of a (line_no, value) struct) and
+"greatest" means string order.  An entity and the lines that describe it share
+a record, so each entity is read in one shuffle: an aggregate per record, or a
+window keyed by the owning line (event, citation, source, child link), never an
+aggregate joined back to the rows it came from.
 """
 
 from __future__ import annotations
@@ -9,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinfold.functions.columns import bounded_broadcast, first_by_line, greatest_of, sha256_hex
+from kinfold.functions.columns import bounded_broadcast, greatest_of, sha256_hex
 
 
 def latest_hierarchy(hier: DataFrame, latest: DataFrame) -> DataFrame:
@@ -17,18 +20,6 @@ def latest_hierarchy(hier: DataFrame, latest: DataFrame) -> DataFrame:
     return hier.join(bounded_broadcast(latest.select("file_id", "tree_id")), "file_id")
 
 
-def _child_pivot(h: DataFrame, owner: str, tags: list[str], value: str, names: list[str] | None = None,
-                 where=None) -> DataFrame:
-    """Per (tree_id, file_id, owner line): `value` of the first row tagged t, for each t."""
-    names = names or [t.lower() for t in tags]
-    x = h.where(F.col(owner).isNotNull() & F.col("tag").isin(tags))
-    if where is not None:
-        x = x.where(where)
-    return x.groupBy("tree_id", "file_id", F.col(owner).alias("line_no")).agg(
-        *[first_by_line(t, value).alias(n) for t, n in zip(tags, names)]
-    )
-
-
 def events(h: DataFrame) -> DataFrame:
     """One row per event root line in person and family records.
 
@@ -147,77 +138,94 @@ def person_citations(h: DataFrame) -> DataFrame:
                       "line_no", *names)
 
 
-def split_names(persons: DataFrame) -> DataFrame:
-    """Given name and surname from a recorded name: the surname sits between the first two slashes."""
+def _name_parts(name: Column) -> tuple[Column, Column]:
+    """(given name, surname) of a recorded name: the surname sits between the first two slashes."""
     pat = r"^([^/]*)/([^/]*)/(.*)$"
-    has = F.col("name_raw").rlike(pat)
-    given = F.when(
-        has, F.concat(F.regexp_extract("name_raw", pat, 1), F.regexp_extract("name_raw", pat, 3))
-    ).otherwise(F.col("name_raw"))
-    surname = F.when(has, F.regexp_extract("name_raw", pat, 2))
+    has = name.rlike(pat)
+    given = F.when(has, F.concat(F.regexp_extract(name, pat, 1), F.regexp_extract(name, pat, 3))).otherwise(name)
+    surname = F.when(has, F.regexp_extract(name, pat, 2))
     g, s = F.trim(given), F.trim(surname)
+    return F.when(g != "", g), F.when(s != "", s)
+
+
+def split_names(persons: DataFrame) -> DataFrame:
+    """Given name and surname from each recorded name."""
+    given, surname = _name_parts(F.col("name_raw"))
     return persons.where(F.col("name_raw").isNotNull()).select(
         "tree_id",
         "person_id",
-        F.when(g != "", g).alias("given_name"),
-        F.when(s != "", s).alias("surname"),
+        given.alias("given_name"),
+        surname.alias("surname"),
         F.lit("as_recorded").alias("name_type"),
     )
 
 
 def persons(h: DataFrame) -> DataFrame:
-    """One row per person record with name parts, sex, suffix, description and note."""
+    """One row per person record with name parts, sex, suffix, description and note.
+
+    One aggregate per record: level-1 attributes directly, and the GIVN / SURN lines of the record
+    gathered as a small array from which those under the first NAME line are picked afterwards.
+    """
     recs = h.where(F.col("record_xref").startswith("@I"))
-    indi = recs.where((F.col("level") == 0) & (F.col("tag") == "INDI")).select("tree_id", "record_xref").distinct()
-    lvl1 = recs.where(F.col("level") == 1)
-    attrs = lvl1.groupBy("tree_id", "record_xref").agg(
-        F.min(F.when(F.col("tag") == "NAME", F.struct("line_no", "value", "file_id"))).alias("_name"),
-        greatest_of("SEX", "value").alias("sex"),
-        greatest_of("NSFX", "value").alias("suffix"),
-        greatest_of("DSCR", "value").alias("description"),
-        greatest_of("NOTE", "full_text").alias("note"),
-    )
-    p = indi.join(attrs, ["tree_id", "record_xref"], "left").select(
-        "tree_id",
-        F.col("record_xref").alias("person_id"),
-        F.col("_name.value").alias("name_raw"),
-        F.col("_name.line_no").alias("_name_line"),
-        F.col("_name.file_id").alias("file_id"),
+    lvl1 = F.col("level") == 1
+    part = F.struct(F.col("line_no").alias("l"), F.col("parent_line_no").alias("p"), F.col("tag").alias("t"),
+                    F.col("value").alias("v"))
+    g = recs.groupBy("tree_id", "record_xref").agg(
+        F.bool_or((F.col("level") == 0) & (F.col("tag") == "INDI")).alias("_indi"),
+        F.min(F.when(lvl1 & (F.col("tag") == "NAME"), F.struct("line_no", "value"))).alias("_name"),
+        F.max(F.when(lvl1 & (F.col("tag") == "SEX"), F.col("value"))).alias("sex"),
+        F.max(F.when(lvl1 & (F.col("tag") == "NSFX"), F.col("value"))).alias("suffix"),
+        F.max(F.when(lvl1 & (F.col("tag") == "DSCR"), F.col("value"))).alias("description"),
+        F.max(F.when(lvl1 & (F.col("tag") == "NOTE"), F.col("full_text"))).alias("note"),
+        F.collect_list(F.when(F.col("tag").isin("GIVN", "SURN"), part)).alias("_parts"),
+    ).where(F.col("_indi"))
+
+    def first_part(tag: str) -> Column:
+        mine = F.filter("_parts", lambda x: (x.t == tag) & (x.p == F.col("_name.line_no")))
+        return F.array_min(mine).getField("v")
+
+    p = g.select(
+        "tree_id", F.col("record_xref").alias("person_id"), F.col("_name.value").alias("name_raw"),
+        first_part("GIVN").alias("given_name_raw"), first_part("SURN").alias("surname_raw"),
         "sex", "suffix", "description", "note",
     )
-    parts = _child_pivot(h, "parent_line_no", ["GIVN", "SURN"], "value", ["given_name_raw", "surname_raw"]).withColumnRenamed(
-        "line_no", "_name_line"
-    )
-    p = p.join(parts, ["tree_id", "file_id", "_name_line"], "left")
-    names = split_names(p).select("tree_id", "person_id", "given_name", "surname")
-    p = p.join(names, ["tree_id", "person_id"], "left")
+    given, surname = _name_parts(F.col("name_raw"))
     return p.select(
-        "tree_id", "person_id", "name_raw", "given_name_raw", "surname_raw", "given_name", "surname", "sex", "suffix",
-        "description", "note",
+        "tree_id", "person_id", "name_raw", "given_name_raw", "surname_raw", given.alias("given_name"),
+        surname.alias("surname"), "sex", "suffix", "description", "note",
     )
 
 
 def families(h: DataFrame) -> DataFrame:
-    recs = h.where(F.col("record_xref").startswith("@F"))
-    fam = recs.where((F.col("level") == 0) & (F.col("tag") == "FAM")).select("tree_id", "record_xref").distinct()
-    attrs = recs.where(F.col("level") == 1).groupBy("tree_id", "record_xref").agg(
-        greatest_of("HUSB", "value").alias("husband_id"),
-        greatest_of("WIFE", "value").alias("wife_id"),
-        greatest_of("_SREL", "value").alias("relationship_type"),
+    lvl1 = F.col("level") == 1
+    g = h.where(F.col("record_xref").startswith("@F")).groupBy("tree_id", "record_xref").agg(
+        F.bool_or((F.col("level") == 0) & (F.col("tag") == "FAM")).alias("_fam"),
+        F.max(F.when(lvl1 & (F.col("tag") == "HUSB"), F.col("value"))).alias("husband_id"),
+        F.max(F.when(lvl1 & (F.col("tag") == "WIFE"), F.col("value"))).alias("wife_id"),
+        F.max(F.when(lvl1 & (F.col("tag") == "_SREL"), F.col("value"))).alias("relationship_type"),
     )
-    return fam.join(attrs, ["tree_id", "record_xref"], "left").select(
+    return g.where(F.col("_fam")).select(
         "tree_id", F.col("record_xref").alias("family_id"), "husband_id", "wife_id", "relationship_type"
     )
 
 
 def family_children(h: DataFrame) -> DataFrame:
-    chil = h.where(
-        (F.col("level") == 1) & (F.col("tag") == "CHIL") & F.col("record_xref").startswith("@F")
-    ).select("tree_id", "file_id", F.col("record_xref").alias("family_id"), F.col("value").alias("child_id"), "line_no")
-    rel = _child_pivot(h, "parent_line_no", ["_FREL", "_MREL"], "value", ["_f", "_m"])
-    out = chil.join(rel, ["tree_id", "file_id", "line_no"], "left")
+    """CHIL lines of family records with the first _FREL / _MREL under each, via one window per CHIL line."""
+    is_chil = (F.col("level") == 1) & (F.col("tag") == "CHIL") & F.col("record_xref").startswith("@F")
+    rel = F.col("parent_line_no").isNotNull() & F.col("tag").isin("_FREL", "_MREL")
+    x = h.where(is_chil | rel).select(
+        "tree_id", "file_id", "record_xref", "line_no", "tag", "value", is_chil.alias("_chil"),
+        F.when(is_chil, F.col("line_no")).otherwise(F.col("parent_line_no")).alias("_owner"),
+    )
+    w = Window.partitionBy("tree_id", "file_id", "_owner")
+
+    def first(tag: str) -> Column:
+        return F.min(F.when(~F.col("_chil") & (F.col("tag") == tag), F.struct("line_no", "value"))).over(w).getField(
+            "value")
+
+    out = x.select("*", first("_FREL").alias("_f"), first("_MREL").alias("_m")).where(F.col("_chil"))
     return out.select(
-        "tree_id", "family_id", "child_id", "line_no",
+        "tree_id", F.col("record_xref").alias("family_id"), F.col("value").alias("child_id"), "line_no",
         F.coalesce(F.lower("_f"), F.lit("biological")).alias("father_relation"),
         F.coalesce(F.lower("_m"), F.lit("biological")).alias("mother_relation"),
     )

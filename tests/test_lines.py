@@ -150,3 +150,19 @@ def test_hierarchy_matches_stack_walk(parsed, block):
     assert got[("A", 15)]["full_text"] == "born at home\nsecond line and more"
     assert got[("A", 11)]["full_text"] == "cited text"
     assert got[("A", 26)]["blocked"] and got[("A", 10)]["citation_root_line_no"] == 9
+
+
+def test_parse_is_the_same_with_and_without_broadcasting_the_manifest(spark, parsed, monkeypatch):
+    from kinfold.functions import columns
+
+    rows = [("A", n, t) for n, t in FILE_A] + [("B", n, t) for n, t in FILE_B]
+    lines = spark.createDataFrame(rows, "file_id string, line_no bigint, text string")
+    ts = dt.datetime(2025, 1, 1)
+    manifest = spark.createDataFrame(
+        [(1, "A", "a.ged", "/a.ged", 10, ts), (2, "B", "b.ged", "/b.ged", None, ts)],
+        "tree_id bigint, file_id string, file_name string, path string, size bigint, synced_at timestamp",
+    )
+    monkeypatch.setattr(ingest, "bounded_broadcast", lambda df: columns.bounded_broadcast(df, max_rows=0))
+    shuffled = ingest.parse_lines(lines, manifest)
+    cols = [c for c in parsed.columns if c != "file_name"]
+    assert sorted(map(tuple, shuffled.select(cols).collect())) == sorted(map(tuple, parsed.select(cols).collect()))

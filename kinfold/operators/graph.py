@@ -26,6 +26,8 @@ def parent_edges(rel: DataFrame) -> DataFrame:
 def _bfs(store: LayerStore, seeds: DataFrame, edges: DataFrame, src: str, dst: str, level_col: str,
          max_rounds: int, name: str) -> DataFrame:
     """Generic frontier BFS from `seeds` (tree_id, person_id, level_col, path) along edges src -> dst."""
+    # the edge list is written once, so no round repeats the work (filter, distinct) that produced it
+    edges = store.scratch(edges.select("tree_id", src, dst), f"{name}_edges")
     frontier = store.scratch(seeds, f"{name}_r0")
     visited = frontier.select("tree_id", "person_id")
     rounds = [frontier]

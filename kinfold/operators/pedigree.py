@@ -46,11 +46,13 @@ def _descend(start: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
 def cousin_coverage(depth: DataFrame, rel: DataFrame, branches: DataFrame, steps: dict[int, int] = COUSIN_STEPS,
                     targets: dict[int, int] = COUSIN_TARGETS) -> DataFrame:
     """Per branch: siblings of depth-3 and depth-4 ancestors with descendants, and descendant counts."""
-    edges = parent_edges(rel)
+    # the edge list and each descent are used several times below; checkpointing them once keeps every
+    # later join from re-deriving them (a distinct over all parent edges, then the descent joins)
+    edges = parent_edges(rel).checkpoint()
     out = None
     for d in sorted(steps):
         sibs = _siblings(depth, edges, branches, d)
-        desc = _descend(sibs, edges, steps[d])
+        desc = _descend(sibs, edges, steps[d]).checkpoint()
         per_sib = sibs.join(desc.groupBy("tree_id", "branch_id", "sibling_id").agg(
             F.count_distinct("descendant_id").alias("_n")), ["tree_id", "branch_id", "sibling_id"], "left")
         g = per_sib.groupBy("tree_id", "branch_id").agg(

@@ -33,12 +33,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_context_checkpoint(spark: SparkSession, root: str | None = None) -> None:
+    """Point the SparkContext's checkpoint folder (used by DataFrame.checkpoint) at `root`, by default the
+    session's shared checkpoint folder, when the context has none, so both kinds of lineage cut land in
+    the same shared place."""
+    try:
+        present = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        present = None
+    if not present:
+        spark.sparkContext.setCheckpointDir(root or checkpoint_root(spark))
+
+
 class LayerStore:
     """Writes DataFrames as Parquet layers under one run folder and reads them back."""
 
     def __init__(self, spark: SparkSession, root: str | None = None, run_id: str | None = None):
         self.spark = spark
         base = root or checkpoint_root(spark)
+        ensure_context_checkpoint(spark, base)
         self.run_id = run_id or uuid.uuid4().hex[:12]
         self.base = f"{base}/kinfold/{self.run_id}"
         self._counter = 0

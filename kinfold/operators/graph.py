@@ -71,9 +71,9 @@ def ancestral_proximity(store: LayerStore, rel: DataFrame, depth: DataFrame, max
     edges = parent_edges(rel)
     down = _bfs(store, seeds, edges, "parent_id", "child_id", "proximity", max_rounds, "prox")
     down = down.withColumn("via_spouse", F.lit(False))
-    spouse = rel.where(F.col("type") == "spouse").select(
+    spouse = store.scratch(rel.where(F.col("type") == "spouse").select(
         "tree_id", F.col("from_id").alias("husband_id"), F.col("to_id").alias("wife_id")
-    ).distinct()
+    ).distinct(), "prox_spouses")
     reached = down.select("tree_id", "person_id")
     best = F.min(F.struct("proximity", "path"))
     wives = (

@@ -17,6 +17,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,13 +42,15 @@ def drop_repeats(docs: DataFrame, min_words: int = 13, carry: Sequence[str] = ()
     known = docs.where(F.col("doc_id").isNotNull())
     copies = _later_copies(known)
     seeds = _seeds(known, min_words).join(copies, "doc_id", "left_anti")
-    runs = known.join(seeds, "doc_id").mapInArrow(_runs_at_seeds(min_words), "run long, doc_id long")
-    first = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    repeats = runs.join(first, "run").where("first < doc_id").groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
+    packed = known.mapInArrow(_pack, T.StructType().add("doc_id", "long").add("text", "binary").add(docs.schema["carried"]))
+    packed = packed.where(F.col("doc_id").isNotNull())  # both joins below then read one exchange
+    runs = packed.join(seeds, "doc_id").mapInArrow(_runs_at_seeds(min_words), "run long, doc_id long")
+    repeats = _later_holders(runs, "run").groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
     found = repeats.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
     result = T.StructType().add("doc_id", "long").add("n_words", "long").add("n_removed", "long").add("text", "string").add(docs.schema["carried"])
-    unknown = docs.where(F.col("doc_id").isNull())
-    return known.join(found, "doc_id", "left").unionByName(unknown, allowMissingColumns=True).mapInArrow(_without_repeats(min_words), result)
+    unknown = docs.where(F.col("doc_id").isNull()).withColumn("runs", F.lit(None).cast("array<long>")).withColumn("copy", F.lit(False))
+    cut = _without_repeats(min_words)
+    return packed.join(found, "doc_id", "left").mapInArrow(cut, result).unionByName(unknown.mapInArrow(cut, result))
 
 
 def _later_copies(docs: DataFrame) -> DataFrame:
@@ -61,15 +64,47 @@ def _later_copies(docs: DataFrame) -> DataFrame:
 def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
     """Per document the anchors that other documents hold too."""
     anchors = docs.mapInArrow(_anchors(min_words), "anchor long, doc_id long")
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return anchors.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    holders = _later_holders(anchors, "anchor").select("anchor", F.explode(F.array("first", "doc_id")).alias("doc_id"))
+    return holders.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+
+
+def _later_holders(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key a smaller doc_id has too, with the smallest such id as `first`.
+
+    The join is on the inverted key, for which both of its sides are shuffled:
+    so Spark can split the rows of a very frequent key over several tasks.
+    """
+    first = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = first.select(F.bitwise_not(key).alias("inverted"), "first")
+    return rows.join(first, F.bitwise_not(key) == F.col("inverted")).where("first < doc_id").select(key, "doc_id", "first")
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress texts one by one: shuffled texts then take two thirds of the room."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        texts = pa.array((pack(text.as_buffer()) if text.is_valid else None for text in batch.column("text")), pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as they were, a few rows at a time."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        for at in range(0, len(batch), 512):
+            part = batch.slice(at, 512)
+            if part.schema.field("text").type == pa.binary():
+                texts = pa.array((unpack(text.as_buffer()).decode() if text.is_valid else None for text in part.column("text")), pa.string())
+                part = part.set_column(part.schema.get_field_index("text"), "text", texts)
+            yield part
 
 
 def _runs(texts: Texts, found: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each word: the hash of the run that starts there, the run's anchor, and whether a run fits."""
     hashes = span_hashes(texts.data, found.starts, found.ends)
     seed_words = min(SEED_WORDS, min_words)
-    anchors, reach = window_hashes(hashes, seed_words), min_words - seed_words + 1
+    # 48 bits are enough for seeds, which only say where to look, and take less room in shuffles.
+    anchors, reach = window_hashes(hashes, seed_words) >> np.uint64(16), min_words - seed_words + 1
     padded = np.append(anchors, np.zeros(reach - 1, np.uint64))
     least = np.lib.stride_tricks.sliding_window_view(padded, reach).min(axis=1)
     return window_hashes(hashes, min_words), least, found.window_starts(min_words)
@@ -80,17 +115,14 @@ def _anchors(min_words: int):
         for batch, texts in slabs(batches):
             found = words(texts)
             _, anchors, fits = _runs(texts, found, min_words)
-            owners, anchors = found.owners()[fits], anchors[fits]
-            new = np.ones(len(anchors), bool)
-            new[1:] = (anchors[1:] != anchors[:-1]) | (owners[1:] != owners[:-1])
-            yield _keyed("anchor", anchors[new], batch, owners[new])
+            yield _keyed("anchor", anchors[fits], batch, found.owners()[fits])
 
     return find
 
 
 def _runs_at_seeds(min_words: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slabs(batches):
+        for batch, texts in slabs(_unpack(batches)):
             found = words(texts)
             runs, anchors, fits = _runs(texts, found, min_words)
             seeds = batch.column("anchors").flatten().to_numpy(zero_copy_only=False).view(np.uint64)
@@ -101,13 +133,16 @@ def _runs_at_seeds(min_words: int):
 
 
 def _keyed(name: str, hashes: np.ndarray, batch: pa.RecordBatch, owners: np.ndarray) -> pa.RecordBatch:
+    """Each hash once per text, with the text's doc_id."""
+    _, once = np.unique(hashes ^ mix(owners.astype(np.uint64)), return_index=True)
+    once.sort()
     ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-    return pa.record_batch({name: hashes.view(np.int64), "doc_id": ids[owners].astype(np.int64)})
+    return pa.record_batch({name: hashes[once].view(np.int64), "doc_id": ids[owners[once]].astype(np.int64)})
 
 
 def _without_repeats(min_words: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slabs(batches):
+        for batch, texts in slabs(_unpack(batches)):
             found = words(texts)
             gone = _repeated_words(batch, texts, found, min_words)
             removed = np.add.reduceat(np.append(gone, False), found.bounds[:-1], dtype=np.int64) * (np.diff(found.bounds) > 0)

@@ -8,6 +8,9 @@ nowhere and all places are taken, the fullest sequence closes first.
 
 from __future__ import annotations
 
+import os
+import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -22,7 +25,9 @@ from kinfold.llm.texts import id_and_text, slabs
 
 SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 256
-CACHED_WORDS = 300_000
+CACHED_WORDS = 900_000
+
+_STOP = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
 
 Piece = tuple  # (doc_id, piece, start, ids)
 
@@ -75,22 +80,31 @@ def best_fit(pieces: Iterable[Piece], size: int, most: int) -> Iterator[list[Pie
 
 
 class WordEncoder:
-    """Token ids of texts for tokenizers that drop white space: words are encoded one by one and remembered."""
+    """Token ids for tokenizers that ignore case and drop white space: words are encoded one by one and remembered."""
 
     def __init__(self, description: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        parts = [text.split() for text in texts]
-        if len(self.cache) > CACHED_WORDS:
-            self.cache = {}
+        parts = [self._words(text) for text in texts]
         new = list({word for words in parts for word in words} - self.cache.keys())
         found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self.cache |= zip(new, (np.array(x.ids, "<u4").tobytes() for x in found))
-        return [np.frombuffer(b"".join(map(self.cache.__getitem__, words)), "<u4") for words in parts]
+        self.cache |= zip(new, (array("I", x.ids).tobytes() for x in found))
+        ids = [np.frombuffer(b"".join(map(self.cache.__getitem__, words)), "<u4") for words in parts]
+        if len(self.cache) > CACHED_WORDS:  # frequent words came early and stay
+            for word in new:
+                del self.cache[word]
+        return ids
+
+    def _words(self, text: bytes) -> list[bytes]:
+        """Words in lower case without the stop or comma behind them, which is a token of its own: so more words are alike."""
+        if b"<|" in text:  # special tokens are sensitive to case
+            return text.split()
+        return _STOP.sub(rb" \1", text.lower()).split()
 
 
 @lru_cache(2)

@@ -18,73 +18,73 @@ RESTRICTIONS = [
     "not_young_death", "requires_dna_match_tag", "requires_dna_ancestor_tag", "requires_generation_lte",
 ]
 
-# Signal weights: code, category, intent, base score, reason, dimension, always, restrictions.
+# Signal weights: code, category, intent, base score, dimension, always, restrictions.
 SIGNALS = [
-    ("NO_BIRTH_RECORDED", "completeness", "integrity", 30, "birth not recorded", "completeness", True, {}),
-    ("NO_DEATH_RECORDED", "completeness", "integrity", 20, "death not recorded", "completeness", False,
+    ("NO_BIRTH_RECORDED", "completeness", "integrity", 30, "completeness", True, {}),
+    ("NO_DEATH_RECORDED", "completeness", "integrity", 20, "completeness", False,
      {"max_birth_year": 1930, "requires_expected_to_die": True}),
-    ("NO_MARRIAGES", "completeness", "integrity", 15, "no marriage recorded", "completeness", False,
+    ("NO_MARRIAGES", "completeness", "integrity", 15, "completeness", False,
      {"not_young_death": True}),
-    ("NO_CHILDREN", "completeness", "integrity", 10, "no children recorded", "completeness", False,
+    ("NO_CHILDREN", "completeness", "integrity", 10, "completeness", False,
      {"requires_proximity_lte": 1, "not_young_death": True}),
-    ("MISSING_PARENT", "completeness", "integrity", 25, "missing parent", "completeness", True, {}),
-    ("MISSING_CENSUS_COVERAGE", "completeness", "integrity", 20, "missing expected census", "completeness", False,
+    ("MISSING_PARENT", "completeness", "integrity", 25, "completeness", True, {}),
+    ("MISSING_CENSUS_COVERAGE", "completeness", "integrity", 20, "completeness", False,
      {"requires_census_years": True}),
-    ("UNCOVERED_SOURCES", "completeness", "integrity", 20, "uncovered cited sources", "completeness", False,
+    ("UNCOVERED_SOURCES", "completeness", "integrity", 20, "completeness", False,
      {"requires_citations": True}),
-    ("DOCS_NOT_TRANSCRIBED", "completeness", "integrity", 15, "documents not transcribed", "completeness", False,
+    ("DOCS_NOT_TRANSCRIBED", "completeness", "integrity", 15, "completeness", False,
      {"requires_has_document": True}),
-    ("LATE_LIFE_GAP", "completeness", "integrity", 15, "late-life records gap", "completeness", False,
+    ("LATE_LIFE_GAP", "completeness", "integrity", 15, "completeness", False,
      {"requires_survived_past_40": True}),
-    ("EARLY_LIFE_ONLY", "completeness", "integrity", 10, "early-life records only", "completeness", False,
+    ("EARLY_LIFE_ONLY", "completeness", "integrity", 10, "completeness", False,
      {"requires_family_events": True}),
-    ("CHILD_GAPS", "completeness", "integrity", 10, "gaps between child births", "completeness", True, {}),
-    ("UNCONFIRMED_MILITARY", "completeness", "integrity", 15, "military service unconfirmed", "completeness", False,
+    ("CHILD_GAPS", "completeness", "integrity", 10, "completeness", True, {}),
+    ("UNCONFIRMED_MILITARY", "completeness", "integrity", 15, "completeness", False,
      {"min_birth_year": 1867, "max_birth_year": 1929}),
-    ("MISSING_OCCUPATION", "completeness", "integrity", 10, "no occupation recorded", "completeness", False,
+    ("MISSING_OCCUPATION", "completeness", "integrity", 10, "completeness", False,
      {"sex_restriction": "M", "requires_working_age": True}),
-    ("MISSING_BURIAL", "completeness", "integrity", 8, "burial not recorded", "completeness", True, {}),
-    ("NO_RESIDENCE", "completeness", "integrity", 10, "no residence events", "completeness", False,
+    ("MISSING_BURIAL", "completeness", "integrity", 8, "completeness", True, {}),
+    ("NO_RESIDENCE", "completeness", "integrity", 10, "completeness", False,
      {"requires_lifespan_gte": 20}),
-    ("NO_DOCUMENTS_AT_ALL", "evidence", "integrity", 40, "no documents filed", "evidence", False,
+    ("NO_DOCUMENTS_AT_ALL", "evidence", "integrity", 40, "evidence", False,
      {"min_birth_year": 1600}),
-    ("FACT_CONFLICT", "evidence", "integrity", 30, "transcript conflicts tree", "evidence", False,
+    ("FACT_CONFLICT", "evidence", "integrity", 30, "evidence", False,
      {"requires_transcript": True}),
-    ("TRANSCRIPT_ONLY_FACTS", "evidence", "integrity", 20, "transcript facts not in tree", "evidence", False,
+    ("TRANSCRIPT_ONLY_FACTS", "evidence", "integrity", 20, "evidence", False,
      {"requires_transcript": True}),
-    ("VERY_LOW_EVIDENCE_DENSITY", "evidence", "integrity", 30, "very low source density", "evidence", True, {}),
-    ("LOW_EVIDENCE_DENSITY", "evidence", "integrity", 15, "low source density", "evidence", True, {}),
-    ("SINGLE_SOURCE_DEPENDENCE", "evidence", "integrity", 25, "single-source reliance", "evidence", False,
+    ("VERY_LOW_EVIDENCE_DENSITY", "evidence", "integrity", 30, "evidence", True, {}),
+    ("LOW_EVIDENCE_DENSITY", "evidence", "integrity", 15, "evidence", True, {}),
+    ("SINGLE_SOURCE_DEPENDENCE", "evidence", "integrity", 25, "evidence", False,
      {"requires_total_facts_gte": 3}),
-    ("UNSOURCED_FAMILY_EVENTS", "evidence", "integrity", 25, "unsourced family events", "evidence", True, {}),
-    ("IMPRECISE_DATES", "evidence", "integrity", 10, "imprecise dates", "evidence", False,
+    ("UNSOURCED_FAMILY_EVENTS", "evidence", "integrity", 25, "evidence", True, {}),
+    ("IMPRECISE_DATES", "evidence", "integrity", 10, "evidence", False,
      {"requires_post_1837_event": True}),
-    ("INCOMPLETE_NAME", "evidence", "integrity", 10, "incomplete name", "evidence", True, {}),
-    ("IMPRECISE_PLACES", "evidence", "integrity", 10, "imprecise places", "evidence", False,
+    ("INCOMPLETE_NAME", "evidence", "integrity", 10, "evidence", True, {}),
+    ("IMPRECISE_PLACES", "evidence", "integrity", 10, "evidence", False,
      {"min_birth_year": 1600}),
-    ("MIGRANT", "texture", "narrative", 30, "evidence of migration", "narrative", True, {}),
-    ("CONFIRMED_MILITARY", "texture", "narrative", 25, "confirmed military service", "narrative", True, {}),
-    ("YOUNG_DEATH", "texture", "narrative", 20, "young death", "narrative", True, {}),
-    ("NEWSPAPER_MENTION", "texture", "narrative", 25, "newspaper mention", "narrative", True, {}),
-    ("WILL_OR_PROBATE", "texture", "narrative", 20, "will or probate record", "narrative", True, {}),
-    ("LARGE_FAMILY", "texture", "narrative", 15, "large family", "narrative", True, {}),
-    ("STORY_WRITTEN", "texture", "narrative", -50, "story already written", "narrative", True, {}),
-    ("MULTIPLE_SPOUSES", "family", "narrative", 40, "multiple spouses", "narrative", True, {}),
-    ("TRANSCRIPT_RICH", "context", "narrative", 25, "rich primary source material", "narrative", True, {}),
-    ("VARIED_OCCUPATIONS", "texture", "narrative", 20, "varied occupational history", "narrative", True, {}),
-    ("POSSIBLE_MARRIAGE", "completeness", "integrity", 0, "possible unrecorded marriage", "narrative", False,
+    ("MIGRANT", "texture", "narrative", 30, "narrative", True, {}),
+    ("CONFIRMED_MILITARY", "texture", "narrative", 25, "narrative", True, {}),
+    ("YOUNG_DEATH", "texture", "narrative", 20, "narrative", True, {}),
+    ("NEWSPAPER_MENTION", "texture", "narrative", 25, "narrative", True, {}),
+    ("WILL_OR_PROBATE", "texture", "narrative", 20, "narrative", True, {}),
+    ("LARGE_FAMILY", "texture", "narrative", 15, "narrative", True, {}),
+    ("STORY_WRITTEN", "texture", "narrative", -50, "narrative", True, {}),
+    ("MULTIPLE_SPOUSES", "family", "narrative", 40, "narrative", True, {}),
+    ("TRANSCRIPT_RICH", "context", "narrative", 25, "narrative", True, {}),
+    ("VARIED_OCCUPATIONS", "texture", "narrative", 20, "narrative", True, {}),
+    ("POSSIBLE_MARRIAGE", "completeness", "integrity", 0, "narrative", False,
      {"sex_restriction": "F"}),
-    ("POSSIBLE_CHILDREN", "completeness", "integrity", 0, "possible unrecorded children", "narrative", False,
+    ("POSSIBLE_CHILDREN", "completeness", "integrity", 0, "narrative", False,
      {"max_birth_year": 1895, "sex_restriction": "F"}),
-    ("POSSIBLE_RESIDENCE", "completeness", "integrity", 0, "residence records likely findable", "narrative", False,
+    ("POSSIBLE_RESIDENCE", "completeness", "integrity", 0, "narrative", False,
      {"requires_family_events": True}),
-    ("DNA_CITATION_MISSING", "completeness", "integrity", 20, "DNA match citation missing", "completeness", False,
+    ("DNA_CITATION_MISSING", "completeness", "integrity", 20, "completeness", False,
      {"requires_dna_match_tag": True}),
-    ("DNA_PATH_INCOMPLETE", "completeness", "integrity", 25, "DNA path tags incomplete", "completeness", False,
+    ("DNA_PATH_INCOMPLETE", "completeness", "integrity", 25, "completeness", False,
      {"requires_dna_match_tag": True}),
-    ("NO_DNA_CORROBORATION", "completeness", "integrity", 25, "ancestor not DNA-corroborated", "completeness", False,
+    ("NO_DNA_CORROBORATION", "completeness", "integrity", 25, "completeness", False,
      {"requires_proximity_lte": 0, "requires_generation_lte": 6}),
-    ("COMMON_ANCESTOR_UNVERIFIED", "evidence", "integrity", 20, "common ancestor unverified", "evidence", False,
+    ("COMMON_ANCESTOR_UNVERIFIED", "evidence", "integrity", 20, "evidence", False,
      {"requires_dna_ancestor_tag": True}),
 ]
 SIGNAL_CODES = [s[0] for s in SIGNALS]
@@ -98,78 +98,20 @@ CATEGORY_WEIGHTS = [
     ("narrative", "context", 0.25),
 ]
 
-# Research actions: code, label, category, default effort.
+# Default research actions: the record to look for, the effort, and the signals that such a record settles.
 ACTIONS = [
-    ("RESOLVE_NAME_VARIANTS", "Resolve name variants and aliases", "identity", 2),
-    ("RESOLVE_CONFLICTS", "Resolve conflicts between transcripts and the tree", "evidence", 2),
-    ("RECONCILE_TRANSCRIPT_FACTS", "Add transcript facts to the tree", "evidence", 2),
-    ("ORDER_BMD_CERTIFICATE", "Order a civil registration certificate", "evidence", 2),
-    ("SEARCH_BIRTH_RECORDS", "Search birth and baptism records", "lifecycle", 1),
-    ("SEARCH_DEATH_RECORDS", "Search death and burial records", "lifecycle", 1),
-    ("SEARCH_BURIAL_RECORDS", "Search burial and cremation records", "lifecycle", 1),
-    ("SEARCH_MARRIAGE_RECORDS", "Search marriage records", "lifecycle", 1),
-    ("SEARCH_CENSUS", "Search census and population records", "lifecycle", 1),
-    ("DOWNLOAD_DOCUMENTS", "Download the cited documents", "evidence", 2),
-    ("TRANSCRIBE_DOCUMENTS", "Transcribe downloaded documents", "evidence", 1),
-    ("TRACE_PARENTS", "Identify or verify parents", "family", 2),
-    ("TRACE_CHILDREN_FORWARD", "Trace children forward", "family", 2),
-    ("VERIFY_FAMILY_EVENTS", "Source marriages and child births", "family", 1),
-    ("INVESTIGATE_MIGRATION", "Investigate migration", "narrative", 2),
-    ("SEARCH_MILITARY_RECORDS", "Search military service records", "narrative", 2),
-    ("INVESTIGATE_MILITARY", "Record confirmed military service", "narrative", 3),
-    ("INVESTIGATE_OCCUPATION", "Research occupational history", "narrative", 2),
-    ("INVESTIGATE_LATER_LIFE", "Search for late-life records", "narrative", 2),
-    ("INVESTIGATE_DNA_MATCH", "Research and link a DNA match", "dna", 2),
-]
-
-# Signal to action mappings with their weight.
-SIGNAL_ACTIONS = [
-    ("NO_DOCUMENTS_AT_ALL", "DOWNLOAD_DOCUMENTS", 3),
-    ("TRANSCRIPT_ONLY_FACTS", "RECONCILE_TRANSCRIPT_FACTS", 3),
-    ("FACT_CONFLICT", "RESOLVE_CONFLICTS", 3),
-    ("DOCS_NOT_TRANSCRIBED", "TRANSCRIBE_DOCUMENTS", 3),
-    ("UNCOVERED_SOURCES", "DOWNLOAD_DOCUMENTS", 3),
-    ("LOW_EVIDENCE_DENSITY", "SEARCH_CENSUS", 2),
-    ("VERY_LOW_EVIDENCE_DENSITY", "SEARCH_CENSUS", 2),
-    ("UNSOURCED_FAMILY_EVENTS", "VERIFY_FAMILY_EVENTS", 3),
-    ("INCOMPLETE_NAME", "SEARCH_MARRIAGE_RECORDS", 3),
-    ("INCOMPLETE_NAME", "SEARCH_BIRTH_RECORDS", 2),
-    ("IMPRECISE_DATES", "ORDER_BMD_CERTIFICATE", 3),
-    ("IMPRECISE_PLACES", "ORDER_BMD_CERTIFICATE", 3),
-    ("NO_BIRTH_RECORDED", "SEARCH_BIRTH_RECORDS", 3),
-    ("NO_DEATH_RECORDED", "SEARCH_DEATH_RECORDS", 3),
-    ("NO_MARRIAGES", "SEARCH_MARRIAGE_RECORDS", 3),
-    ("NO_CHILDREN", "SEARCH_CENSUS", 3),
-    ("NO_CHILDREN", "SEARCH_BIRTH_RECORDS", 2),
-    ("MISSING_CENSUS_COVERAGE", "SEARCH_CENSUS", 3),
-    ("LATE_LIFE_GAP", "INVESTIGATE_LATER_LIFE", 3),
-    ("LATE_LIFE_GAP", "SEARCH_DEATH_RECORDS", 2),
-    ("EARLY_LIFE_ONLY", "SEARCH_CENSUS", 3),
-    ("CHILD_GAPS", "SEARCH_BIRTH_RECORDS", 3),
-    ("CHILD_GAPS", "SEARCH_CENSUS", 2),
-    ("MISSING_BURIAL", "SEARCH_BURIAL_RECORDS", 3),
-    ("MISSING_BURIAL", "SEARCH_DEATH_RECORDS", 2),
-    ("NO_RESIDENCE", "SEARCH_CENSUS", 3),
-    ("MISSING_PARENT", "TRACE_PARENTS", 3),
-    ("MULTIPLE_SPOUSES", "VERIFY_FAMILY_EVENTS", 3),
-    ("LARGE_FAMILY", "TRACE_CHILDREN_FORWARD", 3),
-    ("LARGE_FAMILY", "SEARCH_BIRTH_RECORDS", 2),
-    ("UNCONFIRMED_MILITARY", "SEARCH_MILITARY_RECORDS", 3),
-    ("MISSING_OCCUPATION", "SEARCH_CENSUS", 3),
-    ("MISSING_OCCUPATION", "INVESTIGATE_OCCUPATION", 2),
-    ("CONFIRMED_MILITARY", "INVESTIGATE_MILITARY", 3),
-    ("VARIED_OCCUPATIONS", "INVESTIGATE_OCCUPATION", 3),
-    ("MIGRANT", "INVESTIGATE_MIGRATION", 3),
-    ("YOUNG_DEATH", "SEARCH_DEATH_RECORDS", 3),
-    ("POSSIBLE_MARRIAGE", "SEARCH_MARRIAGE_RECORDS", 3),
-    ("POSSIBLE_MARRIAGE", "SEARCH_CENSUS", 2),
-    ("POSSIBLE_CHILDREN", "SEARCH_BIRTH_RECORDS", 3),
-    ("POSSIBLE_CHILDREN", "SEARCH_CENSUS", 2),
-    ("POSSIBLE_RESIDENCE", "SEARCH_CENSUS", 3),
-    ("DNA_CITATION_MISSING", "INVESTIGATE_DNA_MATCH", 3),
-    ("DNA_PATH_INCOMPLETE", "INVESTIGATE_DNA_MATCH", 3),
-    ("NO_DNA_CORROBORATION", "INVESTIGATE_DNA_MATCH", 3),
-    ("COMMON_ANCESTOR_UNVERIFIED", "INVESTIGATE_DNA_MATCH", 3),
+    ("FIND_BIRTH_RECORD", 1, ["NO_BIRTH_RECORDED", "INCOMPLETE_NAME", "MISSING_PARENT"]),
+    ("FIND_MARRIAGE_RECORD", 1, ["NO_MARRIAGES", "POSSIBLE_MARRIAGE", "MULTIPLE_SPOUSES"]),
+    ("FIND_DEATH_RECORD", 1, ["NO_DEATH_RECORDED", "MISSING_BURIAL", "YOUNG_DEATH"]),
+    ("FIND_CHILDREN", 2, ["NO_CHILDREN", "CHILD_GAPS", "POSSIBLE_CHILDREN", "LARGE_FAMILY"]),
+    ("FIND_HOUSEHOLDS", 1, ["MISSING_CENSUS_COVERAGE", "NO_RESIDENCE", "POSSIBLE_RESIDENCE", "EARLY_LIFE_ONLY", "LATE_LIFE_GAP"]),
+    ("FIND_WORK_AND_SERVICE", 2, ["MISSING_OCCUPATION", "VARIED_OCCUPATIONS", "UNCONFIRMED_MILITARY", "CONFIRMED_MILITARY"]),
+    ("FIND_JOURNEYS", 3, ["MIGRANT"]),
+    ("GET_CITED_DOCUMENTS", 2, ["NO_DOCUMENTS_AT_ALL", "UNCOVERED_SOURCES"]),
+    ("READ_DOCUMENTS", 1, ["DOCS_NOT_TRANSCRIBED", "TRANSCRIPT_ONLY_FACTS", "FACT_CONFLICT"]),
+    ("CITE_MORE_SOURCES", 2, ["LOW_EVIDENCE_DENSITY", "VERY_LOW_EVIDENCE_DENSITY", "SINGLE_SOURCE_DEPENDENCE", "UNSOURCED_FAMILY_EVENTS"]),
+    ("SHARPEN_DATES_AND_PLACES", 2, ["IMPRECISE_DATES", "IMPRECISE_PLACES"]),
+    ("LINK_DNA_MATCH", 2, ["DNA_CITATION_MISSING", "DNA_PATH_INCOMPLETE", "NO_DNA_CORROBORATION", "COMMON_ANCESTOR_UNVERIFIED"]),
 ]
 
 
@@ -180,11 +122,10 @@ def weights_table(spark: SparkSession) -> DataFrame:
         "requires_lifespan_gte": "int", "requires_proximity_lte": "int", "requires_total_facts_gte": "int",
         "requires_generation_lte": "int",
     }
-    cols = ["signal_code string", "category string", "intent string", "base_score int", "reason_label string",
-            "dimension string"] + [f"{r} {types.get(r, 'boolean')}" for r in RESTRICTIONS]
+    cols = ["signal_code string", "category string", "intent string", "base_score int", "dimension string"] + [f"{r} {types.get(r, 'boolean')}" for r in RESTRICTIONS]
     rows = []
-    for code, cat, intent, base, label, dim, always, restr in SIGNALS:
-        rows.append((code, cat, intent, base, label, dim, always, *[restr.get(r) for r in RESTRICTIONS[1:]]))
+    for code, cat, intent, base, dim, always, restr in SIGNALS:
+        rows.append((code, cat, intent, base, dim, always, *[restr.get(r) for r in RESTRICTIONS[1:]]))
     return spark.createDataFrame(rows, ", ".join(cols))
 
 
@@ -193,9 +134,5 @@ def category_weights_table(spark: SparkSession) -> DataFrame:
 
 
 def actions_table(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(ACTIONS, "action_code string, action_label string, action_category string, "
-                                          "default_effort int")
-
-
-def signal_actions_table(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(SIGNAL_ACTIONS, "signal_code string, action_code string, action_weight int")
+    """One row per research action; a caller may pass a table of this form instead."""
+    return spark.createDataFrame(ACTIONS, "action_code string, effort int, signals array<string>")

@@ -133,10 +133,11 @@ def quality_checks(places: DataFrame, canon_assign: DataFrame, long: DataFrame,
         ("place_fields_set", places.where(F.col("display").isNull() | F.col("level").isNull()
                                           | (F.col("place_key").isNull() & (F.col("token_count") > 0)))),
         ("variant_has_canonical", canon_assign.where(F.col("place_key").isNotNull() & F.col("canonical_id").isNull())),
-        ("fired_within_applicable", long.where(F.col("fired") & ~F.col("applicable")).groupBy(
-            "tree_id", "person_id").count()),
-        ("fired_signal_has_weight", long.where(F.col("fired")).join(
-            F.broadcast(weights.select("signal_code")), "signal_code", "left_anti")),
+        ("fired_within_applicable", scores.where(
+            (F.col("completeness_fired") > F.col("completeness_applicable"))
+            | (F.col("evidence_fired") > F.col("evidence_applicable")))),
+        ("signal_has_weight", long.select("signal_code").distinct().join(
+            weights.where(F.col("base_score").isNotNull()), "signal_code", "left_anti")),
         ("scores_present", scores.where(F.col("overall_score").isNull())),
         ("military_signals_exclusive", wide.where(F.col("SIGNAL_CONFIRMED_MILITARY")
                                                   & F.col("SIGNAL_UNCONFIRMED_MILITARY"))),

@@ -24,7 +24,7 @@ def parent_edges(rel: DataFrame) -> DataFrame:
 
 
 def _bfs(store: LayerStore, seeds: DataFrame, edges: DataFrame, src: str, dst: str, level_col: str,
-         max_rounds: int, name: str) -> DataFrame:
+         max_rounds: int | None, name: str) -> DataFrame:
     """Generic frontier BFS from `seeds` (tree_id, person_id, level_col, path) along edges src -> dst."""
     # the edge list is written once, so no round repeats the work (filter, distinct) that produced it
     edges = store.scratch(edges.select("tree_id", src, dst), f"{name}_edges")
@@ -44,7 +44,7 @@ def _bfs(store: LayerStore, seeds: DataFrame, edges: DataFrame, src: str, dst: s
         if nxt.isEmpty():
             break
         level += 1
-        if level > max_rounds:
+        if max_rounds is not None and level > max_rounds:
             raise ValueError(f"{name}: walk exceeds {max_rounds} levels")
         # the visited set is the union of the written rounds: a few Parquet scans, never rewritten
         visited = visited.unionByName(nxt.select("tree_id", "person_id"))
@@ -65,11 +65,11 @@ def generation_depth(store: LayerStore, rel: DataFrame, roots: DataFrame, max_de
     return _bfs(store, seeds, edges, "child_id", "parent_id", "depth", max_depth, "gen")
 
 
-def ancestral_proximity(store: LayerStore, rel: DataFrame, depth: DataFrame, max_rounds: int = MAX_DEPTH) -> DataFrame:
+def ancestral_proximity(store: LayerStore, rel: DataFrame, depth: DataFrame) -> DataFrame:
     """Distance from the nearest direct ancestor down parent edges, then attached spouses."""
     seeds = depth.select("tree_id", "person_id", F.lit(0).alias("proximity"), F.array(F.col("person_id")).alias("path"))
     edges = parent_edges(rel)
-    down = _bfs(store, seeds, edges, "parent_id", "child_id", "proximity", max_rounds, "prox")
+    down = _bfs(store, seeds, edges, "parent_id", "child_id", "proximity", None, "prox")
     down = down.withColumn("via_spouse", F.lit(False))
     spouse = store.scratch(rel.where(F.col("type") == "spouse").select(
         "tree_id", F.col("from_id").alias("husband_id"), F.col("to_id").alias("wife_id")
@@ -147,7 +147,7 @@ def tree_shape(prox: DataFrame, branches: DataFrame, depth: DataFrame) -> DataFr
 
 def generation_counts(depth: DataFrame) -> DataFrame:
     g = depth.groupBy("tree_id", F.col("depth").cast("int").alias("depth")).agg(F.count(F.lit(1)).alias("people"))
-    possible = F.expr("shiftleft(CAST(1 AS BIGINT), depth)")
+    possible = F.expr("IF(depth < 63, shiftleft(CAST(1 AS BIGINT), depth), NULL)")  # beyond, it doesn't fit a bigint
     return g.select(
         "tree_id", "depth", "people", possible.alias("possible"),
         F.round(F.col("people") * 100.0 / possible, 2).alias("fill_pct"),

@@ -48,7 +48,7 @@ def title_category(title: Column) -> Column:
     t = F.lower(F.coalesce(title, F.lit("")))
     out = F.lit("OTHER")
     for pattern, cat in reversed(TITLE_RULES):
-        out = F.when(t.rlike(pattern), F.lit(cat)).otherwise(out)
+        out = F.when(t.rlike(rf"\b(?:{pattern.strip()})\b"), F.lit(cat)).otherwise(out)
     return out
 
 
@@ -136,7 +136,7 @@ def match_documents(cands: DataFrame, trans: DataFrame, life: DataFrame, prox: D
     """Link each transcribed document to at most one person, with confidence and method."""
     ovr = overrides.select("file_id", "tree_id", "person_id").dropDuplicates(["file_id"])
     manual = ovr.select("tree_id", "file_id", "person_id", F.lit("HIGH").alias("confidence"),
-                        F.lit("MANUAL").alias("method"), F.lit("manual override").alias("note"))
+                        F.lit("MANUAL").alias("method"))
     docs = _documents(trans).select("file_id", "year", "doc_type")
     marriages = timeline.where((F.col("type") == "MARR") & F.col("year_parsed").isNotNull()).groupBy(
         "tree_id", "person_id").agg(F.collect_set("year_parsed").alias("_my"))
@@ -185,16 +185,7 @@ def match_documents(cands: DataFrame, trans: DataFrame, life: DataFrame, prox: D
         .when(F.col("connected"), "MEDIUM")
         .otherwise("LOW")
     )
-    note = F.concat_ws(
-        " | ",
-        F.when(~single, F.concat(F.col("candidate_count").cast("string"), F.lit(" candidates"))),
-        F.when(F.col("connected"), F.concat(F.lit("ancestor proximity="), F.col("prox").cast("string"))).otherwise(
-            F.lit("not connected")),
-        F.when(F.col("affinity") < 2, F.concat(F.lit("doc type affinity="), F.col("affinity").cast("string"))),
-        F.when(F.col("via_alias"), F.lit("matched via alias")),
-    )
-    auto = top.select("tree_id", "file_id", "person_id", conf.alias("confidence"), method.alias("method"),
-                      note.alias("note"))
+    auto = top.select("tree_id", "file_id", "person_id", conf.alias("confidence"), method.alias("method"))
     return manual.unionByName(auto)
 
 
@@ -250,12 +241,14 @@ def citation_years(cits: DataFrame, parts: DataFrame, srcs: DataFrame, life: Dat
 
 
 def source_coverage(cy: DataFrame, matches: DataFrame, trans: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Whether a matched, transcribed document of the same category and year covers each citation."""
+    """Whether a matched, transcribed document of the same category and year covers each citation.
+
+    A document counts for every type that its pages have.
+    """
     docs = (
         matches.select("tree_id", "file_id", "person_id")
-        .join(trans.groupBy("file_id").agg(
-            F.first("doc_type_detected").alias("_cat"), F.first("year").alias("_dy"),
-            F.bool_or(F.col("text").isNotNull()).alias("_has_text")), "file_id")
+        .join(trans.groupBy("file_id", F.col("doc_type_detected").alias("_cat")).agg(
+            F.max("year").alias("_dy"), F.bool_or(F.col("text").isNotNull()).alias("_has_text")), "file_id")
     )
     marriages = timeline.where((F.col("type") == "MARR") & F.col("year_parsed").isNotNull()).groupBy(
         "tree_id", "person_id").agg(F.collect_set("year_parsed").alias("_my"))
@@ -365,7 +358,7 @@ def compare_birth_place(facts: DataFrame, life: DataFrame, files: DataFrame) ->
         .when(equal | F.contains(a, b1) | F.contains(b, a1), "MATCH")
         .otherwise("CONFLICT")
     )
-    sev = F.when(F.col("_tree").isNotNull() & ~F.coalesce(equal, F.lit(False)), "MEDIUM")
+    sev = F.when(~equal, "MEDIUM")  # NULL unless both values are known
     note = F.when(F.col("_tree").isNull(), F.lit("tree has no birth place")).when(equal, F.lit("same place")).otherwise(
         F.lit("places differ in wording or detail"))
     return x.select(
@@ -376,17 +369,24 @@ def compare_birth_place(facts: DataFrame, life: DataFrame, files: DataFrame) ->
 
 
 def compare_occupation(facts: DataFrame, timeline: DataFrame, files: DataFrame) -> DataFrame:
-    """Occupation facts against every OCCU value in the person's timeline; rank words are ignored."""
+    """Occupation facts against every OCCU value in the person's timeline; rank words are ignored.
+
+    Values match if all words of one stand side by side in the other: "miner" is in "coal miner", but
+    "master mariner" is not "master builder".  Values without a letter or digit are left out.
+    """
     f = _facts(facts, "occupation").join(files.select("file_id", "tree_id"), "file_id")
-    f = f.where(~norm_text("fact_value").isin(MILITARY_RANKS) & F.col("fact_value").isNotNull())
-    occ = timeline.where((F.col("type") == "OCCU") & F.col("value").isNotNull()).groupBy("tree_id", "person_id").agg(
+    f = f.where(~norm_text("fact_value").isin(MILITARY_RANKS) & F.col("fact_value").rlike(r"[\p{L}\p{N}]"))
+    occ = timeline.where((F.col("type") == "OCCU") & F.col("value").rlike(r"[\p{L}\p{N}]")).groupBy("tree_id", "person_id").agg(
         F.array_sort(F.collect_set(F.trim("value"))).alias("_occ")
     )
     x = f.join(occ, ["tree_id", "person_id"], "left")
-    v = norm_text("fact_value")
-    head = F.substring(v, 1, 6)
+
+    def words(c: Column) -> Column:
+        return F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+
+    v = words(F.col("fact_value"))
     hit = F.exists(F.coalesce("_occ", F.array().cast("array<string>")),
-                   lambda o: (F.lower(o) == v) | F.contains(F.lower(o), head))
+                   lambda o: F.contains(words(o), v) | F.contains(v, words(o)))
     status = F.when(F.col("_occ").isNull(), "TRANSCRIPT_ONLY").when(hit, "MATCH").otherwise("CONFLICT")
     sev = F.when(status == "CONFLICT", "LOW")
     return x.select(

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinfold.functions.rules import actions_table, category_weights_table, signal_actions_table, weights_table
+from kinfold.functions.rules import category_weights_table, weights_table
 
 KEY = ["tree_id", "person_id"]
 
@@ -22,7 +22,7 @@ def signal_applicability(long: DataFrame, weights: DataFrame) -> DataFrame:
     """Long signals with their weight, category, intent and dimension."""
     w = F.broadcast(weights.select(
         F.regexp_replace("signal_code", "^SIGNAL_", "").alias("signal_code"), "category", "intent", "base_score",
-        "reason_label", "dimension",
+        "dimension",
     ))
     return long.join(w, "signal_code")
 
@@ -138,10 +138,10 @@ def integrity_priority(applic: DataFrame, lineage: DataFrame) -> DataFrame:
     g = fired.groupBy(*KEY).agg(
         F.sum(F.when(F.col("category") == "evidence", F.col("base_score")).otherwise(0)).alias("_ev"),
         F.sum(F.when(F.col("category") == "completeness", F.col("base_score")).otherwise(0)).alias("_co"),
-        F.concat_ws(", ", F.sort_array(F.collect_list(F.when(F.col("category") == "evidence", F.col("reason_label"))))).alias(
+        F.concat_ws(", ", F.sort_array(F.collect_list(F.when(F.col("category") == "evidence", F.col("signal_code"))))).alias(
             "evidence_reasons"),
         F.concat_ws(", ", F.sort_array(F.collect_list(F.when(F.col("category") == "completeness",
-                                                             F.col("reason_label"))))).alias("completeness_reasons"),
+                                                             F.col("signal_code"))))).alias("completeness_reasons"),
     )
     people = applic.select(*KEY).distinct()
     x = people.join(g, KEY, "left").join(lineage.select(*KEY, "proximity", "depth"), KEY, "left")
@@ -167,7 +167,7 @@ def narrative_priority(applic: DataFrame, lineage: DataFrame) -> DataFrame:
     cats = ["texture", "family", "context"]
     g = fired.groupBy(*KEY).agg(
         *[F.sum(F.when(F.col("category") == c, F.col("base_score")).otherwise(0)).alias(f"_{c}") for c in cats],
-        F.concat_ws(", ", F.sort_array(F.collect_list("reason_label"))).alias("narrative_reasons"),
+        F.concat_ws(", ", F.sort_array(F.collect_list("signal_code"))).alias("narrative_reasons"),
     )
     people = applic.select(*KEY).distinct()
     x = people.join(g, KEY, "left").join(lineage.select(*KEY, "proximity", "depth"), KEY, "left")
@@ -205,20 +205,19 @@ def health_scores(integ: DataFrame, narr: DataFrame, story: DataFrame, ready_at:
     )
 
 
-def next_best_actions(applic: DataFrame, spark: SparkSession, k: int = 3) -> DataFrame:
-    """Top k actions per person and intent by summed base score x action weight, then least effort, then code."""
-    sa = F.broadcast(signal_actions_table(spark))
-    acts = F.broadcast(actions_table(spark))
+def next_best_actions(applic: DataFrame, actions: DataFrame, k: int = 3) -> DataFrame:
+    """Top k research actions per person and intent, by the weight of the fired signals that each would settle.
+
+    `actions` has action_code, effort and signals (an array of signal codes); ties go to the least effort.
+    """
+    settles = actions.select("action_code", "effort", F.explode(F.array_distinct("signals")).alias("signal_code"))
     fired = applic.where(F.col("fired") & F.col("applicable")).select(*KEY, "signal_code", "intent", "base_score")
-    x = fired.join(sa, "signal_code").join(acts, "action_code")
-    g = x.groupBy(*KEY, "intent", "action_code").agg(
-        F.sum(F.col("base_score") * F.col("action_weight")).alias("action_score"),
-        F.first("action_label").alias("action_label"), F.first("default_effort").alias("effort"),
-        F.sort_array(F.collect_set("signal_code")).alias("signals"),
+    g = fired.join(settles, "signal_code").groupBy(*KEY, "intent", "action_code", "effort").agg(
+        F.sum("base_score").alias("action_score"), F.sort_array(F.collect_set("signal_code")).alias("signals")
     ).where(F.col("action_score") > 0)
     w = Window.partitionBy(*KEY, "intent").orderBy(F.desc("action_score"), F.asc("effort"), F.asc("action_code"))
     return g.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
-        *KEY, "intent", "rank", "action_code", "action_label", "action_score", "effort", "signals"
+        *KEY, "intent", "rank", "action_code", "action_score", "effort", "signals"
     )
 
 

@@ -38,15 +38,16 @@ def document_context(matches: DataFrame, trans: DataFrame, coverage: DataFrame,
         F.bool_or(F.col("coverage_status") == "DOCUMENT_NO_TRANSCRIPT").alias("has_untranscribed_document"),
     )
     ftypes = trans.groupBy("file_id").agg(
-        F.first("doc_type_detected", ignorenulls=True).alias("_t"), F.bool_or(F.col("text").isNotNull()).alias("_tx")
+        F.collect_set("doc_type_detected").alias("_t"),
+        F.bool_or(F.col("text").isNotNull() & (F.col("doc_type_detected") != "BMDIndex")).alias("_tx"),
     )
     docs = matches.select(*KEY, "file_id").join(ftypes, "file_id", "left").groupBy(*KEY).agg(
         F.count_distinct("file_id").alias("matched_files"),
-        F.count_distinct(F.when(F.coalesce("_tx", F.lit(False)) & (F.col("_t") != "BMDIndex"), F.col("file_id"))).alias(
+        F.count_distinct(F.when(F.col("_tx"), F.col("file_id"))).alias(
             "non_index_files"),
-        F.bool_or(F.col("_t") == "MilitaryRecord").alias("has_military_document"),
-        F.bool_or(F.col("_t") == "NewspaperClipping").alias("has_newspaper"),
-        F.bool_or(F.col("_t").isin("Will", "Probate")).alias("has_will_or_probate"),
+        F.bool_or(F.array_contains("_t", "MilitaryRecord")).alias("has_military_document"),
+        F.bool_or(F.array_contains("_t", "NewspaperClipping")).alias("has_newspaper"),
+        F.bool_or(F.arrays_overlap("_t", F.array(F.lit("Will"), F.lit("Probate")))).alias("has_will_or_probate"),
     )
     cmp_ = comparisons.groupBy(*KEY).agg(
         F.bool_or(F.col("status") == "CONFLICT").alias("has_conflict"),
@@ -217,7 +218,7 @@ def _restriction(name: str, value, as_of: dt.date) -> Column:
 
 def applicability_predicates(as_of: dt.date) -> dict[str, Column]:
     out = {}
-    for code, _cat, _intent, _base, _label, _dim, always, restr in SIGNALS:
+    for code, _cat, _intent, _base, _dim, always, restr in SIGNALS:
         if always or not restr:
             out[code] = F.lit(True)
             continue

@@ -26,7 +26,7 @@ DATE_PREFIXES = ["ABT", "EST", "CAL", "BEF", "AFT"]
 OPEN_START = "0001-01-01"
 OPEN_END = "9999-12-31"
 
-RANGE_PATTERN = r"^(?:BET|FROM) (.+) (?:AND|TO) (.+)$"
+RANGE_PATTERN = r"^(?:BET (?=.+ AND )|FROM (?=.+ TO ))(.+) (?:AND|TO) (.+)$"
 PREFIX_PATTERN = r"^(ABT|EST|CAL|BEF|AFT) (.*)$"
 DAY_PATTERN = r"^([0-9]{1,2}) ([A-Z]+) ([0-9]{4})$"
 MONTH_PATTERN = r"^([A-Z]+) ([0-9]{4})$"

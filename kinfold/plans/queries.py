@@ -432,11 +432,11 @@ def document_backlog(spark: SparkSession, folder: str, limit: int = 50) -> DataF
 
 
 def document_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """A transcription request per parseable document, worded from its type keywords, era and subject."""
+    """A transcription request per parseable document, worded from its type, era and subject."""
     from kinfold.operators import documents
 
     p = _p(spark, folder)
-    return documents.requests(p.catalog, documents.keyword_table(spark))
+    return documents.requests(p.catalog)
 
 
 def transcribe_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -787,9 +787,10 @@ def health_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def next_best_actions(spark: SparkSession, folder: str) -> DataFrame:
     """Top three research actions per person and intent."""
+    from kinfold.functions.rules import actions_table
     from kinfold.operators import scoring
 
-    return scoring.next_best_actions(_p(spark, folder).applicability, spark)
+    return scoring.next_best_actions(_p(spark, folder).applicability, actions_table(spark))
 
 
 def score_leaderboard(spark: SparkSession, folder: str, metric: str = "weighted_overall", direction: str = "asc",

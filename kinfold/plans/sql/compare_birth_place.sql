@@ -14,5 +14,5 @@ SELECT tree_id, person_id, file_id, 'birth_place' AS fact_type, fact_value AS tr
        CASE WHEN tv IS NULL THEN 'TRANSCRIPT_ONLY'
             WHEN a = b OR contains(a, trim(split_part(b, ',', 1))) OR contains(b, trim(split_part(a, ',', 1))) THEN 'MATCH'
             ELSE 'CONFLICT' END AS status,
-       CASE WHEN tv IS NOT NULL AND a IS DISTINCT FROM b THEN 'MEDIUM' END AS severity
+       CASE WHEN a <> b THEN 'MEDIUM' END AS severity
 FROM y

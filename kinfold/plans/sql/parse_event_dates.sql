@@ -6,7 +6,7 @@ c AS (
   FROM ev WHERE date_raw IS NOT NULL
 ),
 k AS (
-  SELECT *, regexp_full_match(t, '(BET|FROM) (.+) (AND|TO) (.+)') AS is_range,
+  SELECT *, regexp_full_match(t, 'BET .+ AND .+|FROM .+ TO .+') AS is_range,
          regexp_extract(t, '^(ABT|EST|CAL|BEF|AFT) ', 1) AS pre
   FROM c
 ),

@@ -101,3 +101,16 @@ def model_caller(model, key_cols: list[str], text_col: str):
             yield frame
 
     return call
+
+
+def nest_lines(record: pd.DataFrame) -> pd.DataFrame:
+    """For applyInPandas over the lines of one record: `_anc` lists the lines that each line is nested in."""
+    record = record.sort_values("line_no", ignore_index=True)
+    open_lines: list[dict] = []
+    ancestors = []
+    for line_no, level, tag in zip(record["line_no"], record["level"], record["tag"]):
+        while open_lines and open_lines[-1]["level"] >= level:
+            open_lines.pop()
+        ancestors.append(list(open_lines))
+        open_lines.append({"line_no": line_no, "level": level, "tag": tag})
+    return record.assign(_anc=ancestors)

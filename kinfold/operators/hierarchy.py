@@ -3,8 +3,10 @@
 A line's parent is the nearest earlier line of a lower level in the same
 record.  For a line at level L, the last earlier line with level <= k is an
 ancestor for every k < L, and every ancestor is such a line; so one window per
-record holding ``last(level <= k)`` for each k gives the whole ancestor chain
-without a stack or a per-record Python function.
+record holding ``last(level <= k)`` for each k gives the whole ancestor chain.
+A line broken within a note can start with any number, which then reads as its
+level; records with such levels are walked line by line instead, so that the
+plan's size doesn't follow the data.
 """
 
 from __future__ import annotations
@@ -12,6 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinfold.functions import udfs
+
+# Levels up to this one get a window column each.
+WINDOW_LEVELS = 12
+
 # Tags that open an event (the event root of the lines below them).
 EVENT_TAGS = [
     "BIRT", "BAPM", "CHR", "DEAT", "BURI", "CREM", "PROB", "CENS", "EMIG", "IMMI", "NATU", "MARR", "DIV",
@@ -28,27 +35,37 @@ def _nearest(anc, pred):
     return F.array_max(F.filter(anc, pred))
 
 
-def enrich_lines(filled: DataFrame, max_level: int | None = None) -> DataFrame:
+def _with_ancestors(x: DataFrame) -> DataFrame:
+    """Adds `_anc`, the lines that each line is nested in."""
+    record = Window.partitionBy("file_id", "record_xref")
+    highest = x.agg(F.max("level")).first()[0] or 0
+    deep = None
+    if highest > WINDOW_LEVELS:
+        x = x.withColumn("_deepest", F.max("level").over(record))
+        deep = x.where(F.col("_deepest") > WINDOW_LEVELS).drop("_deepest")
+        x = x.where(F.col("_deepest") <= WINDOW_LEVELS).drop("_deepest")
+    w = record.orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    node = F.struct(F.col("line_no").alias("line_no"), F.col("level").alias("level"), F.col("tag").alias("tag"))
+    levels = range(min(highest, WINDOW_LEVELS))
+    per_level = [F.last(F.when(F.col("level") <= k, node), ignorenulls=True).over(w) for k in levels]
+    kind = f"array<struct<line_no:bigint,level:{x.schema['level'].dataType.simpleString()},tag:string>>"
+    x = x.withColumn("_by_level", F.array(*per_level).cast(kind))
+    x = x.withColumn("_anc", F.filter(F.slice("_by_level", 1, F.col("level")), lambda a: a.isNotNull())).drop("_by_level")
+    if deep is None:
+        return x
+    return x.unionByName(deep.groupBy("file_id", "record_xref").applyInPandas(udfs.nest_lines, x.schema))
+
+
+def enrich_lines(filled: DataFrame) -> DataFrame:
     """Nesting context per line plus folded continuation text (CONC/CONT rows dropped).
 
     Input: record-filled lines (file_id, line_no, level, xref_id, tag, value,
-    record_xref, malformed).  `max_level` bounds the per-level window columns;
-    by default it is read from the data, so no line is cut off.
+    record_xref, malformed).
     """
     x = filled.where(~F.col("malformed")).select(
         "file_id", "line_no", "level", "xref_id", "tag", "value", "record_xref"
     )
-    if max_level is None:
-        max_level = x.agg(F.max("level")).first()[0] or 0
-    w = Window.partitionBy("file_id", "record_xref").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    node = F.struct(F.col("line_no").alias("line_no"), F.col("level").alias("level"), F.col("tag").alias("tag"))
-    per_level = [F.last(F.when(F.col("level") <= k, node), ignorenulls=True).over(w) for k in range(max_level)]
-    if per_level:
-        x = x.withColumn("_by_level", F.array(*per_level))
-    else:
-        x = x.withColumn("_by_level", F.array().cast("array<struct<line_no:bigint,level:int,tag:string>>"))
-    anc = F.filter(F.slice("_by_level", 1, F.col("level")), lambda a: a.isNotNull())
-    x = x.withColumn("_anc", anc)
+    x = _with_ancestors(x)
     own = F.struct(F.col("line_no").alias("line_no"), F.col("level").alias("level"), F.col("tag").alias("tag"))
     event = F.when(F.col("tag").isin(EVENT_TAGS), own).otherwise(
         _nearest(F.col("_anc"), lambda a: a.tag.isin(EVENT_TAGS))
@@ -62,7 +79,7 @@ def enrich_lines(filled: DataFrame, max_level: int | None = None) -> DataFrame:
         "tag",
         "value",
         "record_xref",
-        F.get(F.col("_by_level"), F.col("level") - 1).getField("line_no").alias("parent_line_no"),
+        F.array_max("_anc").getField("line_no").alias("parent_line_no"),
         event.getField("line_no").alias("event_line_no"),
         event.getField("tag").alias("event_tag"),
         F.exists("_anc", lambda a: a.tag.isin(BLOCKING_TAGS)).alias("blocked"),
@@ -74,7 +91,7 @@ def enrich_lines(filled: DataFrame, max_level: int | None = None) -> DataFrame:
     )
     # Fold continuations with a second window keyed by the owner line (the line itself, or the parent of
     # a CONC/CONT line).  Owners and their continuations share the record, so the rows are already
-    # clustered by (file_id, record_xref) from the first window: no shuffle and no join is needed.
+    # clustered by (file_id, record_xref) from the first window: as a rule no shuffle and no join is needed.
     is_cont = F.col("tag").isin(CONTINUATION_TAGS)
     owner = F.when(is_cont & F.col("parent_line_no").isNotNull(), F.col("parent_line_no")).otherwise(F.col("line_no"))
     piece = F.when(F.col("tag") == "CONT", F.concat(F.lit("\n"), F.coalesce("value", F.lit("")))).otherwise(

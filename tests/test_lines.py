@@ -48,6 +48,11 @@ FILE_B = [
     (7, "1 DEAT"),
     (9, "2 PLAC Eastby"),
     (40, "1 CHR"),
+    (41, "2 NOTE broken in two before"),
+    (42, "1881 Census of Leeds"),
+    (43, "3 CONT and on"),
+    (44, "99999 Quite another number"),
+    (45, "2 DATE 1871"),
 ]
 
 

@@ -158,3 +158,12 @@ def apply_merges(plan: DataFrame, canon: DataFrame, variants: DataFrame, merged_
         ts.alias("merged_at"),
     )
     return new, assign_variants(variants, new), log
+
+
+def place_totals(canon: DataFrame, variants: DataFrame, links: DataFrame) -> DataFrame:
+    """Every canonical place with its final place and the variants and events that it holds."""
+    per_variant = links.where(F.col("variant_id").isNotNull()).groupBy("tree_id", "variant_id").agg(F.count("*").alias("events"))
+    held = variants.where(F.col("canonical_id").isNotNull()).join(per_variant, ["tree_id", "variant_id"], "left").groupBy(
+        "tree_id", "canonical_id").agg(F.count("*").alias("variants"), F.sum("events").alias("events"))
+    x = canon.join(resolve_pointers(canon), ["tree_id", "canonical_id"], "left").join(held, ["tree_id", "canonical_id"], "left")
+    return x.withColumn("variants", F.coalesce("variants", F.lit(0))).withColumn("events", F.coalesce("events", F.lit(0)))

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.functions.columns import bounded_broadcast
 from kinfold.operators import ingest, scoring
 from kinfold.plans.pipeline import Pipeline
 
@@ -23,36 +22,27 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def ingest_export(spark: SparkSession, folder: str, ledger_path: str, landed_path: str,
-                  run_ts: dt.datetime) -> DataFrame:
-    """Pick each tree's newest export, fingerprint it, gate it against the ledger and land accepted lines.
+def ingest_export(p: Pipeline, ledger_path: str, landed_path: str, run_ts: dt.datetime) -> DataFrame:
+    """Pick each tree's newest export, gate it against the ledger, land accepted lines and return all landed ones.
 
     The ledger at `ledger_path` starts as a copy of the dataset's ledger table.  Landed
     lines are written per (tree_id, file_id) partition with dynamic overwrite, so a rerun
     after a stop rewrites the same partitions instead of adding rows; ledger rows are then
     appended.  A second run finds every file in the ledger and lands nothing.
     """
-    src = Pipeline(spark, folder, materialise=False)
+    spark = p.spark
     if not _exists(spark, ledger_path):
-        src.table("ingest_ledger").write.mode("overwrite").parquet(ledger_path)
+        p.table("ingest_ledger").write.parquet(ledger_path)
     ledger = spark.read.parquet(ledger_path)
-    latest = src.latest
-    lines = src.lines.join(bounded_broadcast(latest.select("file_id")), "file_id", "left_semi")
-    gate = ingest.ingest_gate(latest, ingest.export_fingerprint(lines), ledger)
-    gate = src.store.put(gate, "ingest_gate_run")
-    landed = ingest.landed_lines(lines, gate, run_ts)
+    fingerprints = p.fingerprints.join(p.latest.select("file_id"), "file_id", "left_semi")
+    gate = p.store.scratch(ingest.ingest_gate(p.latest, fingerprints, ledger), "ingest_gate")
+    landed = ingest.landed_lines(p.lines, gate, run_ts)
     (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("tree_id", "file_id").parquet(landed_path))
     new_rows = ingest.ledger_rows(gate, run_ts).select(*ledger.columns)
     if not new_rows.isEmpty():
         new_rows.write.mode("append").parquet(ledger_path)
-    return spark.read.parquet(landed_path).join(gate.where(F.col("decision") == "accept").select("file_id"),
-                                                "file_id", "left_semi")
-
-
-def write_events(p: Pipeline, path: str) -> None:
-    """Events table partitioned by event type."""
-    p.events.drop("file_id").write.mode("overwrite").partitionBy("type").parquet(path)
+    return spark.read.schema(landed.schema).parquet(landed_path)
 
 
 def snapshot_scores(p: Pipeline, history: str, snapshot_date: dt.date) -> tuple[DataFrame, DataFrame]:

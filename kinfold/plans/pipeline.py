@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +55,7 @@ class Pipeline:
         self.materialise = materialise
         self.block_lines = block_lines
         self._layers: dict[str, DataFrame] = {}
+        self._published: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str) -> "Pipeline":
@@ -69,6 +71,18 @@ class Pipeline:
     def table(self, name: str) -> DataFrame:
         return self.src.table(name)
 
+    def publish(self, name: str, make: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
+        """Write a job's table under `tables/` in this run's folder, once, and return it as written."""
+        with _lock:
+            if name not in self._published:
+                self._published[name] = self.store.put(make(), f"tables/{name}", partition_by)
+            return self._published[name]
+
+    def lasting(self, name: str) -> str:
+        """A folder for state that outlives the session: under `spark.kinfold.state.dir` if set, else this run's folder."""
+        root = self.spark.conf.get("spark.kinfold.state.dir", None)
+        return f"{root.rstrip('/')}/{name}" if root else self.store.path(name)
+
     # ---- ingest -------------------------------------------------------------------------
     @layer
     def latest(self) -> DataFrame:

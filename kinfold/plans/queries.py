@@ -6,6 +6,8 @@ query are read by the next instead of being recomputed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,12 @@ def _p(spark: SparkSession, folder: str) -> Pipeline:
     return Pipeline.of(spark, folder)
 
 
+def _also_write(spark: SparkSession, folder: str, *queries: Callable[[SparkSession, str], DataFrame]) -> None:
+    """Write the results of other queries that belong to a whole job, each as a table of its name."""
+    for query in queries:
+        _p(spark, folder).publish(query.__name__, lambda: query(spark, folder))
+
+
 # ---- ingest ---------------------------------------------------------------------------------
 def latest_export(spark: SparkSession, folder: str) -> DataFrame:
     """The export file to load for each tree: newest sync, ties by file id."""
@@ -52,11 +60,11 @@ def ingest_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of the accepted exports as they would land in this run."""
-    from kinfold.operators import ingest
+    """Whole load job: land the lines of accepted exports and enter the files in the ledger."""
+    from kinfold.plans import jobs
 
     p = _p(spark, folder)
-    landed = ingest.landed_lines(p.lines, p.gate, p.run_ts)
+    landed = jobs.ingest_export(p, p.store.path("tables/ingest_ledger"), p.store.path("tables/landed_lines"), p.run_ts)
     return select_columns(
         landed,
         "tree_id bigint, file_id string, line_no bigint, level int, xref_id string, tag string, value string, "
@@ -103,6 +111,7 @@ def assemble_notes(spark: SparkSession, folder: str) -> DataFrame:
 # ---- entities -------------------------------------------------------------------------------
 def generate_events(spark: SparkSession, folder: str) -> DataFrame:
     """One row per event of person and family records with first date, place and type."""
+    _p(spark, folder).publish("events", lambda: _p(spark, folder).events, ["type"])
     return select_columns(
         _p(spark, folder).events,
         "tree_id bigint, event_id string, record_xref string, line_no bigint, type string, subtype string, "
@@ -112,6 +121,7 @@ def generate_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def generate_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Source records with title, author, publication, text, repository and notes."""
+    _also_write(spark, folder, event_citations, person_citations)
     return select_columns(
         _p(spark, folder).sources,
         "tree_id bigint, source_xref string, title string, author string, publication string, text string, "
@@ -139,6 +149,10 @@ def person_citations(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_silver_tables(spark: SparkSession, folder: str) -> DataFrame:
     """People with name parts, sex, suffix, description and note."""
+    _also_write(
+        spark, folder, families, family_children, event_participants, relationships, repositories, tags, person_tags,
+        media_objects, media_links,
+    )
     return select_columns(
         _p(spark, folder).persons,
         "tree_id bigint, person_id string, name_raw string, given_name_raw string, surname_raw string, "
@@ -314,6 +328,7 @@ def parse_event_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalise_places(spark: SparkSession, folder: str) -> DataFrame:
     """Dimension of distinct raw place strings per tree."""
+    _also_write(spark, folder, event_place_link)
     return select_columns(
         _p(spark, folder).places,
         "tree_id bigint, variant_id string, place_raw string, display string, place_key string, token_count int, "
@@ -439,8 +454,17 @@ def document_requests(spark: SparkSession, folder: str) -> DataFrame:
     return documents.requests(p.catalog)
 
 
+def missing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scanned document: pages expected, pages read, and the page numbers still to be transcribed."""
+    from kinfold.operators import documents
+
+    p = _p(spark, folder)
+    return documents.missing_pages(p.table("document_pages"), p.table("document_files"), p.table("page_responses"))
+
+
 def transcribe_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One transcript row per page of each catalogued document."""
+    _also_write(spark, folder, document_run_log)
     return select_columns(
         _p(spark, folder).transcripts,
         "file_id string, tree_id bigint, file_name string, surname string, forename string, year int, "
@@ -513,6 +537,7 @@ def match_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each transcribed document linked to at most one person."""
+    _also_write(spark, folder, match_diagnostics, source_coverage)
     return select_columns(
         _p(spark, folder).matches, "tree_id bigint, file_id string, person_id string, confidence string, method string"
     )
@@ -577,6 +602,7 @@ def compare_occupation(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_transcript_facts(spark: SparkSession, folder: str) -> DataFrame:
     """All four fact comparisons in one table."""
+    _also_write(spark, folder, conflict_queue, linkage_summary)
     return select_columns(
         _p(spark, folder).comparisons,
         "tree_id bigint, person_id string, file_id string, fact_type string, transcript_value string, "
@@ -628,7 +654,7 @@ def dna_match_stream(spark: SparkSession, folder: str) -> DataFrame:
     from kinfold.streaming import jobs
 
     p = _p(spark, folder)
-    out = jobs.dna_match_stream(spark, p.src.path("dna_match_batches"), p.store.path("dna_match_stream"))
+    out = jobs.dna_match_stream(spark, p.src.path("dna_match_batches"), p.lasting("dna_match_stream"))
     return select_columns(out, _STATE_SPEC)
 
 
@@ -638,7 +664,7 @@ def page_transcript_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     p = _p(spark, folder)
     out = jobs.page_transcript_stream(spark, p.src.path("page_responses"), p.catalog,
-                                      p.store.path("page_transcript_stream"))
+                                      p.lasting("page_transcript_stream"))
     return select_columns(
         out, "file_id string, tree_id bigint, page_number int, text string, confidence string, needs_review boolean"
     )
@@ -646,6 +672,7 @@ def page_transcript_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_dna_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Per DNA-tagged person and kit citation: citation details and the synced match."""
+    _also_write(spark, folder, dna_coverage)
     return select_columns(
         _p(spark, folder).person_dna,
         "tree_id bigint, person_id string, role string, citation_line_no bigint, kit_id string, match_name string, "
@@ -702,6 +729,7 @@ def create_canonical_places(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_places_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict for every place merge request against the canonical places of its tree."""
+    _also_write(spark, folder, apply_place_merges)
     from kinfold.operators import places
 
     p = _p(spark, folder)
@@ -713,6 +741,29 @@ def merge_places_batch(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def apply_place_merges(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole merge job: retire the sources of valid requests, move their variants and return every canonical place.
+
+    Writes the places with pointer, reason and time, the variants with their new place, the log of
+    merges and the requests that were turned down.
+    """
+    from kinfold.operators import places
+
+    p = _p(spark, folder)
+    plan = places.merge_plan(p.table("place_merge_requests"), p.canonicals, p.place_assignments)
+    plan = p.publish("place_merge_plan", lambda: plan)
+    merged, variants, log = places.apply_merges(plan, p.canonicals, p.places, p.run_ts)
+    merged = p.publish("merged_places", lambda: merged)
+    variants = p.publish("merged_place_variants", lambda: variants)
+    p.publish("place_merge_log", lambda: log)
+    p.publish("rejected_place_merges", lambda: plan.where(F.col("verdict") != "valid"))
+    return select_columns(
+        places.place_totals(merged, variants, event_place_link(spark, folder)),
+        "tree_id bigint, canonical_id string, preferred_name string, is_active boolean, merged_into string, "
+        "final_id string, variants bigint, events bigint",
+    )
+
+
 # ---- signals and scores ---------------------------------------------------------------------
 def current_story_status(spark: SparkSession, folder: str) -> DataFrame:
     """Current story state per person from the repeatedly edited story record."""
@@ -822,7 +873,7 @@ def snapshot_scores(spark: SparkSession, folder: str) -> DataFrame:
     from kinfold.plans import jobs
 
     p = _p(spark, folder)
-    people, _branches = jobs.snapshot_scores(p, p.store.path("history"), p.as_of)
+    people, _branches = jobs.snapshot_scores(p, p.lasting("history"), p.as_of)
     return people
 
 
@@ -832,7 +883,7 @@ def latest_snapshots(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     from kinfold.plans import jobs
 
     p = _p(spark, folder)
-    history = p.store.path("history")
+    history = p.lasting("history")
     jobs.snapshot_scores(p, history, p.as_of)
     return scoring.latest_snapshots(spark.read.parquet(f"{history}/people"), n)
 

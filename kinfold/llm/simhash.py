@@ -25,6 +25,8 @@ from kinfold.sources.storage import ensure_context_checkpoint
 
 HASH_SEED = 42
 BLOCK_WORDS = 1 << 16
+#: Fingerprints under one join key that are still compared pair by pair.
+CROWD = 4096
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -38,7 +40,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     ensure_context_checkpoint(docs.sparkSession)
     marked = fingerprints(docs, shingle_words).checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
-    found = roots(near_pairs(distinct.select("fingerprint"), max_bits))
+    found = roots(links(distinct.select("fingerprint"), max_bits))
     linked = distinct.join(found, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
@@ -85,8 +87,42 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * counts > total).tobytes(), "big", signed=True)
 
 
-def near_pairs(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
-    """Pairs a, b of the distinct fingerprints that differ in at most `max_bits` bits (1 to 15)."""
+def links(distinct: DataFrame, max_bits: int = 4, crowd: int = CROWD) -> DataFrame:
+    """Pairs a, b that join all distinct fingerprints with at most `max_bits` differing bits (1 to 15) to components.
+
+    These are all such pairs, except among fingerprints that meet under a join
+    key with more than `crowd` others: there the pairs would grow with the
+    square of the group, and `_links_in_crowds` joins them with fewer.
+    """
+    exact, near = _keys(distinct, max_bits)
+    crowded = exact.groupBy("start", "key").count().where(F.col("count") > crowd).select("start", "key").checkpoint()
+    if crowded.isEmpty():
+        return _pairs(exact, near, max_bits)
+    key = ["start", "key"]
+    members = exact.join(crowded, key, "left_semi").select("b").union(near.join(crowded, key, "left_semi").select("a")).distinct()
+    sparse = _pairs(exact.join(crowded, key, "left_anti"), near.join(crowded, key, "left_anti"), max_bits)
+    return sparse.union(_links_in_crowds(members.select(F.col("b").alias("fingerprint")), max_bits))
+
+
+def _links_in_crowds(members: DataFrame, max_bits: int) -> DataFrame:
+    """Links by points in between, as many as there are members times a constant.
+
+    Two fingerprints that differ in `max_bits` bits or fewer have a value
+    between them that is at most half as far from the one and the rest from the
+    other.  Around each such value all members are linked to the least of the
+    nearer ones, from which none of them differs in more than `max_bits` bits.
+    """
+    nearer = max_bits // 2
+    around = members.select("fingerprint", F.col("fingerprint").alias("point"))
+    for _ in range(max_bits - nearer):
+        around = around.select("fingerprint", F.explode(F.expr("concat(array(point), transform(sequence(0, 63), i -> point ^ shiftleft(1L, i)))")).alias("point"))
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("point")))
+    least = around.where(distance <= nearer).groupBy("point").agg(F.min("fingerprint").alias("b"))
+    return around.join(least, "point").where("fingerprint <> b").select(F.col("fingerprint").alias("a"), "b").distinct()
+
+
+def _keys(distinct: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Join keys of each fingerprint: its own ones, as b, and those with up to one bit of the second segment flipped, as a."""
     ring = _ring(max_bits + 1)
     bits = F.col("fingerprint")
     keys = [_key(bits, ring, i) for i in range(len(ring))]
@@ -96,7 +132,12 @@ def near_pairs(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
         width = ring[(i + 1) % len(ring)][1]
         flips = [key, *(key.bitwiseXOR(F.lit(1 << bit).cast("long")) for bit in range(width))]
         probes += [F.struct(F.lit(i).alias("start"), flipped.alias("key")) for flipped in flips]
-    near = distinct.select(bits.alias("a"), F.explode(F.array(*probes)).alias("probe")).select("a", "probe.*")
+    return exact, distinct.select(bits.alias("a"), F.explode(F.array(*probes)).alias("probe")).select("a", "probe.*")
+
+
+def _pairs(exact: DataFrame, near: DataFrame, max_bits: int) -> DataFrame:
+    """Pairs under a common key that pass the rest of the chain and the full Hamming check."""
+    ring = _ring(max_bits + 1)
     differ = F.col("a").bitwiseXOR(F.col("b"))
     chain = F.lit(False)
     for i in range(len(ring)):

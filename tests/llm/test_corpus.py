@@ -70,7 +70,11 @@ def test_pigeonring_finds_every_pair(spark):
     table = spark.createDataFrame([(mark,) for mark in marks], "fingerprint long")
     for bits in (1, 3, 4):
         want = {(a, b) for a in marks for b in marks if a < b and ((a ^ b) % (1 << 64)).bit_count() <= bits}
-        assert {(min(row), max(row)) for row in simhash.near_pairs(table, bits).collect()} == want
+        assert {(min(row), max(row)) for row in simhash.links(table, bits).collect()} == want
+        crowded = {(min(row), max(row)) for row in simhash.links(table, bits, crowd=1).collect()}
+        assert crowded <= want
+        whole, fewer = (components.roots(spark.createDataFrame(list(pairs), "a long, b long")) for pairs in (want, crowded))
+        assert {tuple(row) for row in whole.collect()} == {tuple(row) for row in fewer.collect()}
 
 
 def test_roots_of_chains_and_stars(spark):

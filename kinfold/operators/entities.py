@@ -350,7 +350,7 @@ def media_links(h: DataFrame, ev: DataFrame) -> DataFrame:
     )
     obje = obje.withColumn("linked_to", linked)
     evs = ev.select("file_id", F.col("line_no").alias("event_line_no"), "event_id")
-    srcs = h.select("file_id", F.col("line_no").alias("citation_root_line_no"), F.col("value").alias("_sx"))
+    srcs = h.where(F.col("tag") == "SOUR").select("file_id", F.col("line_no").alias("citation_root_line_no"), F.col("value").alias("_sx"))
     out = obje.join(evs, ["file_id", "event_line_no"], "left").join(srcs, ["file_id", "citation_root_line_no"], "left")
     return out.select(
         "tree_id", "person_id", "media_id", "line_no", "linked_to",

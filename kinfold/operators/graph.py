@@ -122,9 +122,11 @@ def person_branch(prox: DataFrame, depth: DataFrame, life: DataFrame) -> DataFra
         "tree_id", F.col("person_id").alias("nearest_ancestor_id"),
         F.when(F.col("depth") >= 3, F.get(F.col("path"), 3)).alias("branch_id"),
     )
-    x = prox.select("tree_id", "person_id", "nearest_ancestor_id").join(d, ["tree_id", "nearest_ancestor_id"], "left")
     lab = life.select("tree_id", F.col("person_id").alias("branch_id"), F.col("surname").alias("branch_label"))
-    return x.join(lab, ["tree_id", "branch_id"], "left").select("tree_id", "person_id", "branch_id", "branch_label")
+    # the few ancestors get their label first, so that people are never joined on a handful of branch ids
+    d = d.join(lab, ["tree_id", "branch_id"], "left")
+    return prox.select("tree_id", "person_id", "nearest_ancestor_id").join(
+        d, ["tree_id", "nearest_ancestor_id"], "left").select("tree_id", "person_id", "branch_id", "branch_label")
 
 
 def tree_shape(prox: DataFrame, branches: DataFrame, depth: DataFrame) -> DataFrame:

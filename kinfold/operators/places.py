@@ -69,6 +69,9 @@ def resolve_pointers(canon: DataFrame, max_rounds: int = 64) -> DataFrame:
         changed = moved.join(ptr.withColumnRenamed("to_id", "_before"), ["tree_id", "node_id"]).where(
             F.col("to_id") != F.col("_before"))
         if changed.isEmpty():
+            merged = canon.where(~F.col("is_active") & F.col("merged_into").isNotNull()).select("tree_id", F.col("canonical_id").alias("to_id"))
+            if not moved.join(merged, ["tree_id", "to_id"], "left_semi").isEmpty():
+                raise ValueError("merge pointers end at a merged place; they contain a cycle")
             return moved.select("tree_id", F.col("node_id").alias("canonical_id"), F.col("to_id").alias("final_id"))
         ptr = moved
     raise ValueError("merge pointers do not settle; they contain a cycle")

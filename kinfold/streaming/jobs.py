@@ -9,7 +9,6 @@ late rows are folded in whenever they land.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kinfold.operators import dna, documents
 from kinfold.streaming import state as st

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from kinfold.operators import places
 
 CANON = ("tree_id bigint, canonical_id string, is_active boolean, merged_into string")
@@ -54,3 +56,12 @@ def test_cycles_in_a_batch_are_exact(spark):
     got = {tuple(r) for r in places._cycle_edges(spark.createDataFrame(edges, EDGES)).collect()}
     assert got == brute_cycle_edges(edges)
     assert (1, "x", "y") not in got and (4, "n40", "n0") in got and not any(e[0] == 5 for e in got)
+
+
+def test_two_places_merged_into_each_other_are_refused(spark):
+    loop = spark.createDataFrame(
+        [(1, "a", False, "b"), (1, "b", False, "a"), (1, "c", True, None)],
+        "tree_id long, canonical_id string, is_active boolean, merged_into string",
+    )
+    with pytest.raises(ValueError, match="cycle"):
+        places.resolve_pointers(loop)

@@ -17,12 +17,24 @@ from kinfold.llm.texts import Texts, id_and_text, slabs
 
 @dataclass(frozen=True)
 class Rule:
-    """A pattern whose last group, a repeated set of characters, must match `least` characters or more."""
+    """A pattern whose last group, a repeated set of characters, must match `least` characters or more.
+
+    What `tail`, a regular expression of Python, matches right behind it belongs to the match.
+    """
 
     kind: str
     pattern: str
     least: int
     ignore_case: bool = False
+    tail: str = ""
+
+
+#: What follows the first line of a private key: all up to its last line or, in a text that lacks
+#: that line, the key's own headers and its base64 lines, also if line ends are escaped or became spaces.
+KEY_BODY = (
+    r"(?:[^-]|-(?!----))*+-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----"
+    r"|(?:(?:\s|\\[nr])*+(?:(?:Proc-Type|DEK-Info):\x20*[^\s\\]++|[A-Za-z0-9+/=]{24,}+|[A-Za-z0-9+/=]++(?=[\x20\t\r]*+(?:\n|\\|\Z))))*+"
+)
 
 
 #: Public formats of credentials.
@@ -34,7 +46,7 @@ RULES = (
     Rule("slack", r"xox[abprs]-([A-Za-z0-9-]+)", 20),
     Rule("google", r"AIza([A-Za-z0-9_-]+)", 35),
     Rule("payment", r"[rs]k_live_([A-Za-z0-9]+)", 16),
-    Rule("private_key", r"-----BEGIN\x20([A-Z]+\x20)*PRIVATE\x20KEY(-+)", 5),
+    Rule("private_key", r"-----BEGIN\x20([A-Z]+\x20)*PRIVATE\x20KEY(-+)", 5, tail=KEY_BODY),
 )
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
@@ -88,6 +100,7 @@ def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def _scanner(rules: tuple[Rule, ...]):
     automaton = compile_patterns((rule.pattern, rule.ignore_case) for rule in rules)
     exact = [re.compile(rule.pattern.encode(), re.IGNORECASE * rule.ignore_case) for rule in rules]
+    tails = [re.compile(rule.tail.encode()) if rule.tail else None for rule in rules]
 
     def scan(texts: Texts) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
         """Texts with secrets: index, and start byte, rule and end byte of each match."""
@@ -97,13 +110,15 @@ def _scanner(rules: tuple[Rule, ...]):
             idle = np.flatnonzero(states == 0) if idle is None else idle
             low, high = texts.bounds[i], texts.bounds[i + 1]
             spans = set()
+            whole = texts.text(i) if any(tails[r] for r, _ in places) else b""
             for r, at in places:
                 before, after = np.searchsorted(idle, (at, at))
                 a = max(low, idle[before - 1] + 1) if before else low
                 b = min(high, idle[after]) if after < len(idle) else high
                 for m in exact[r].finditer(texts.data[a:b].tobytes()):
                     if m.end(m.lastindex) - m.start(m.lastindex) >= rules[r].least:
-                        spans.add((int(a - low) + m.start(), r, int(a - low) + m.end()))
+                        end = int(a - low) + m.end()
+                        spans.add((int(a - low) + m.start(), r, tails[r].match(whole, end).end() if tails[r] else end))
             if spans:
                 yield i, sorted(spans)
 

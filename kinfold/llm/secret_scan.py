@@ -138,7 +138,7 @@ def _candidates(automaton: Automaton, rules: tuple[Rule, ...], states: np.ndarra
         run, length = automaton.hits[r][states], 1
         while length < rule.least and run.any():
             step = min(length, rule.least - length)
-            run, length = run[step:] & run[: len(run) - step], length + step
+            run, length = run[step:] & run[: max(len(run) - step, 0)], length + step
         at = np.flatnonzero(run)
         owners = np.searchsorted(texts.bounds, at, "right") - 1
         new = np.diff(at, prepend=-2) + np.diff(owners, prepend=0) > 1

@@ -55,24 +55,20 @@ SUPERSEDED = {"BSD-2-Clause": "BSD-3-Clause"}
 #: Each known sentence holds one of these; texts without them are not split.
 HINTS = r"(?i)licen[cs]e|software|redistribution"
 
-STOP = r"[.!?;:](?=\s|$)"
+STOP = r"[.!?;:](?=\s|$)|\n\s*\n"
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
     """doc_id, `sentences` (identifiers in the order of the text) and `licenses` (sorted names of the rules met).
 
-    Texts are read in two ways, with sentences that may run over line ends and
-    with sentences that end there; the reading that knows more sentences
-    counts.  Null and empty texts have two empty lists.  Every row gives one
-    row, repeated rows and rows without a doc_id included.
+    A sentence may run over line ends or end there: both the whole stretch up to
+    the next stop or empty line and each of its lines are looked up.  Null and
+    empty texts have two empty lists.  Every row gives one row, repeated rows
+    and rows without a doc_id included.
     """
     text = F.col("text").cast("string")
-    running, by_line = _identifiers(text, rf"{STOP}|\n\s*\n"), _identifiers(text, rf"{STOP}|\n")
-    found = docs.select(
-        F.col("doc_id").cast("long"), F.when(text.rlike(HINTS), F.struct(running.alias("running"), by_line.alias("by_line"))).alias("read")
-    )
-    better = F.when(F.size("read.running") >= F.size("read.by_line"), F.col("read.running")).otherwise(F.col("read.by_line"))
-    found = found.select("doc_id", F.coalesce(better, F.array().cast("array<string>")).alias("sentences"))
+    found = docs.select(F.col("doc_id").cast("long"), F.when(text.rlike(HINTS), _identifiers(text)).alias("sentences"))
+    found = found.withColumn("sentences", F.coalesce("sentences", F.array().cast("array<string>")))
     trail = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
     met = {name: _any(trail.rlike(".*".join(f" {x} " for x in way)) for way in ways) for name, ways in RULES.items()}
     for name, longer in SUPERSEDED.items():
@@ -93,9 +89,11 @@ def _normalised(sentence: str) -> str:
     return " ".join("".join(c if c.isalnum() else " " for c in sentence.lower()).split())
 
 
-def _identifiers(text: Column, end: str) -> Column:
-    """Identifiers of the known sentences among those that the pattern `end` parts."""
+def _identifiers(text: Column) -> Column:
+    """Identifiers of the known sentences, in the order of the text."""
     known = {_normalised(sentence): name for name, sentence in SENTENCES.items()}
-    sentences = F.transform(F.split(text, end), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+    stretches = F.transform(F.split(text, STOP), lambda s: F.btrim(s, F.lit(" \t\r\n")))
+    read = F.flatten(F.transform(stretches, lambda s: F.when(s.contains("\n"), F.concat(F.array(s), F.split(s, "\n"))).otherwise(F.array(s))))
+    sentences = F.transform(read, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
     names = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
     return F.transform(F.filter(sentences, lambda s: s.isin(list(known))), lambda s: F.element_at(names, s))

@@ -102,6 +102,8 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _runs(texts: Texts, found: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each word: the hash of the run that starts there, the run's anchor, and whether a run fits."""
     hashes = span_hashes(texts.data, found.starts, found.ends)
+    if not len(hashes):
+        return hashes, hashes, found.window_starts(min_words)
     seed_words = min(SEED_WORDS, min_words)
     # 48 bits are enough for seeds, which only say where to look, and take less room in shuffles.
     anchors, reach = window_hashes(hashes, seed_words) >> np.uint64(16), min_words - seed_words + 1

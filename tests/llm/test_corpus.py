@@ -34,6 +34,13 @@ def test_repeated_passages(docs, rows, no_docs):
     assert substring_dedup.drop_repeats(no_docs).count() == 0
 
 
+def test_repeated_passages_without_any_word(spark):
+    texts = [None, "", " \n ", "", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {row.doc_id: (row.n_words, row.n_removed, row.text) for row in substring_dedup.drop_repeats(table).collect()}
+    assert got == {i: (0, 0, text) for i, text in enumerate(texts)}
+
+
 def test_near_duplicates(docs, rows, no_docs):
     def fingerprint(text: str | None) -> int:
         found = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))

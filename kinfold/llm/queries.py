@@ -88,12 +88,16 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def scaled_vectors(embeddings: DataFrame, *others: str) -> DataFrame:
+    """vec_id, `values` (components times 256, rounded down) and other columns; vectors with a null or endless component are left out."""
+    finite = "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))"
+    values = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("long")).alias("values")
+    return embeddings.where(finite).select(F.col("vec_id").cast("long"), values, *others)
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest integer inner products of every fiftieth vector with all others."""
-    finite = "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))"
-    vectors = read_table(spark, folder, "embeddings").where(finite).select(
-        F.col("vec_id").cast("long"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("long")).alias("values")
-    )
+    vectors = scaled_vectors(read_table(spark, folder, "embeddings"))
     return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 

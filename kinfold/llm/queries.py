@@ -7,11 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.llm import bpe, license_scan, packing, quality, secret_scan, sharding, simhash, substring_dedup, toxicity, vector_search
+from kinfold.llm import bpe, license_scan, packing, quality, quality_votes, secret_scan, sharding, simhash, substring_dedup, toxicity, vector_search
 from kinfold.llm.texts import read_table
 
 SHARD_BYTES = 4 << 20
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.7
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -60,14 +61,25 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def _held_out() -> Column:
+    """Whether a document belongs to the quarter whose labels no model sees."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False)).alias("held_out")
+
+
+def _judged(scores: DataFrame, least: float) -> DataFrame:
+    return scores.select("doc_id", _held_out(), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document by a model that never sees the labels of a held-out quarter."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    model = toxicity.fit(docs, labels.where(~held_out))
-    return toxicity.score(docs, model).select(
-        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    )
+    return _judged(toxicity.score(docs, toxicity.fit(docs, labels.where(~_held_out()))), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by a vote of labelled ones, none of them from a held-out quarter."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return _judged(quality_votes.score(docs, quality_votes.fit(docs, labels.where(~_held_out()))), GOOD_FROM)
 
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:

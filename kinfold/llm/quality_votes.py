@@ -67,10 +67,10 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> M
     Without labelled documents every text scores 0.5.
     """
     found = id_and_text(docs).mapInArrow(_frequencies, "form int, n_docs long").groupBy("form").agg(F.sum("n_docs").alias("n_docs"))
-    common = found.where("form >= 0").orderBy(F.desc("n_docs"), "form").limit(VOCABULARY).collect()
-    n_docs = found.where("form < 0").first()
+    # No form is in more documents than there are, so the number of all documents comes first.
+    (_, n_docs), *common = found.orderBy(F.desc("n_docs"), "form").limit(VOCABULARY + 1).collect() or [(-1, 0)]
     forms = np.array([row.form for row in common], np.int64)
-    rarity = np.log((1 + (n_docs.n_docs if n_docs else 0)) / np.array([row.n_docs for row in common], np.float64))
+    rarity = np.log((1 + n_docs) / np.array([row.n_docs for row in common], np.float64))
 
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     chosen = usable.agg(F.max("quality").cast("int").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.functions.columns import sha256_hex
+from kinfold.operators.standardise import country_of, place_key
 
 CANON_SCHEMA = (
     "tree_id bigint, canonical_id string, place_key string, preferred_name string, country string, "
@@ -170,3 +171,41 @@ def place_totals(canon: DataFrame, variants: DataFrame, links: DataFrame) -> Dat
         "tree_id", "canonical_id").agg(F.count("*").alias("variants"), F.sum("events").alias("events"))
     x = canon.join(resolve_pointers(canon), ["tree_id", "canonical_id"], "left").join(held, ["tree_id", "canonical_id"], "left")
     return x.withColumn("variants", F.coalesce("variants", F.lit(0))).withColumn("events", F.coalesce("events", F.lit(0)))
+
+
+def place_hierarchy(canonicals: DataFrame, assigned: DataFrame, links: DataFrame) -> DataFrame:
+    """Canonical places and the wider places that their names imply, each with its parts, parent and events.
+
+    `links` holds (tree_id, variant_id) per event.  Dropping the first part of a name gives the next wider
+    place.  Events are added up along the parents by doubling: each round a place passes its total to the
+    place twice as far up as in the round before, so the rounds grow with the logarithm of the depth.
+    """
+    tokens = F.filter(F.split("name", ", "), lambda t: t.rlike(r"[\p{L}\p{N}]"))
+    real = canonicals.select("tree_id", F.col("canonical_id").alias("place_id"), F.col("preferred_name").alias("name"), F.lit(False).alias("implied"))
+    split = real.select("tree_id", tokens.alias("tokens"))
+    wider = split.where(F.size("tokens") > 1).select("tree_id", F.explode(F.transform(
+        F.sequence(F.lit(2), F.size("tokens")), lambda i: F.array_join(F.slice("tokens", i, F.size("tokens")), ", "))).alias("name"))
+    wider = wider.distinct().select("tree_id", sha256_hex(place_key(F.col("name"))).alias("place_id"), "name", F.lit(True).alias("implied"))
+    # A canonical place comes before an implied one of the same id, then the least name counts.
+    places = real.unionByName(wider).groupBy("tree_id", "place_id").agg(F.min(F.struct("implied", "name")).alias("p")).select("tree_id", "place_id", "p.*")
+
+    country = country_of(F.element_at("tokens", -1))
+    rest = F.when(F.col("country").isNull(), F.col("tokens")).otherwise(F.slice("tokens", 1, F.size("tokens") - 1))
+    lone = F.col("country").isNull() & (F.size("rest") == 1)
+    county = F.when(~lone, F.try_element_at("rest", F.lit(-1)))
+    parish = F.when(lone, F.get("rest", F.lit(0))).otherwise(F.try_element_at("rest", F.lit(-2)))
+    parent = F.when(F.size("tokens") > 1, sha256_hex(place_key(F.array_join(F.slice("tokens", 2, F.size("tokens")), ", "))))
+    places = places.withColumn("tokens", tokens).withColumn("country", F.when(F.size("tokens") > 0, country)).withColumn("rest", rest)
+    at = links.join(assigned.select("tree_id", "variant_id", F.col("canonical_id").alias("place_id")), ["tree_id", "variant_id"])
+    at = at.groupBy("tree_id", "place_id").agg(F.count("*").alias("events"))
+    places = places.join(at, ["tree_id", "place_id"], "left").select(
+        "tree_id", "place_id", "name", "implied", place_key(parish).alias("parish"), place_key(county).alias("county"), "country",
+        parent.alias("parent_id"), F.coalesce("events", F.lit(0)).alias("events")).checkpoint()
+
+    sums = places.select("tree_id", "place_id", F.col("parent_id").alias("up"), F.col("events").alias("events_within"))
+    while not sums.where("up IS NOT NULL").isEmpty():
+        passed = sums.where("up IS NOT NULL").groupBy("tree_id", F.col("up").alias("place_id")).agg(F.sum("events_within").alias("passed"))
+        further = sums.select("tree_id", F.col("place_id").alias("up"), F.col("up").alias("further"))
+        sums = sums.join(further, ["tree_id", "up"], "left").join(passed, ["tree_id", "place_id"], "left").select(
+            "tree_id", "place_id", F.col("further").alias("up"), (F.col("events_within") + F.coalesce("passed", F.lit(0))).alias("events_within")).checkpoint()
+    return places.join(sums.drop("up"), ["tree_id", "place_id"])

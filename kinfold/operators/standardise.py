@@ -146,6 +146,16 @@ def _place_parts(raw: Column) -> Column:
     return F.transform(toks, lambda t: F.coalesce(abbr[F.lower(t)], t))
 
 
+def place_key(name: Column) -> Column:
+    """The form in which place names are compared: lower case, letters, digits and single spaces only."""
+    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}_\s]", ""), r"\s+", " "))
+
+
+def country_of(token: Column) -> Column:
+    """The country that the last part of a place name stands for, NULL if none."""
+    return F.create_map(*[x for k, v in COUNTRY_ALIASES.items() for x in (F.lit(k), F.lit(v))])[F.lower(token)]
+
+
 def place_variants(ev: DataFrame) -> DataFrame:
     """Distinct raw place strings per tree with display form, key, tokens, country, level and usage."""
     counts = ev.where(F.col("place_raw").isNotNull()).groupBy("tree_id", "place_raw").agg(
@@ -153,15 +163,11 @@ def place_variants(ev: DataFrame) -> DataFrame:
     )
     x = counts.withColumn("_tok", _place_parts(F.col("place_raw")))
     display = F.array_join("_tok", ", ")
-    key = F.trim(
-        F.regexp_replace(F.regexp_replace(F.lower(display), r"[^\p{L}\p{N}_\s]", ""), r"\s+", " ")
-    )
     n = F.size("_tok")
-    countries = F.create_map(*[x for k, v in COUNTRY_ALIASES.items() for x in (F.lit(k), F.lit(v))])
-    country = F.when(n > 0, countries[F.lower(F.element_at("_tok", -1))])
+    country = F.when(n > 0, country_of(F.element_at("_tok", -1)))
     x = x.select(
         "tree_id", sha256_hex("place_raw").alias("variant_id"), "place_raw",
-        display.alias("display"), F.when(n > 0, key).alias("place_key"),
+        display.alias("display"), F.when(n > 0, place_key(display)).alias("place_key"),
         n.cast("int").alias("token_count"), country.alias("country"), "event_count",
     )
     level = (
@@ -176,7 +182,8 @@ def place_variants(ev: DataFrame) -> DataFrame:
 
 
 def event_place_link(ev: DataFrame, variants: DataFrame) -> DataFrame:
+    """Each event with the id of its place variant; events without a place skip the join."""
     v = variants.select("tree_id", "place_raw", "variant_id")
-    return ev.select("tree_id", "event_id", "place_raw").join(v, ["tree_id", "place_raw"], "left").select(
-        "tree_id", "event_id", "place_raw", "variant_id"
-    )
+    ev = ev.select("tree_id", "event_id", "place_raw")
+    placed = ev.where(F.col("place_raw").isNotNull()).join(v, ["tree_id", "place_raw"], "left").select("tree_id", "event_id", "place_raw", "variant_id")
+    return placed.unionByName(ev.where(F.col("place_raw").isNull()).withColumn("variant_id", F.lit(None).cast("string")))

@@ -764,6 +764,82 @@ def apply_place_merges(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def place_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """Every canonical place, and the wider places its name implies, with parish, county, country, parent and events."""
+    from kinfold.operators import places
+
+    p = _p(spark, folder)
+    return select_columns(
+        places.place_hierarchy(p.canonicals, p.place_assignments, event_place_link(spark, folder)),
+        "tree_id bigint, place_id string, name string, implied boolean, parish string, county string, "
+        "country string, parent_id string, events bigint, events_within bigint",
+    )
+
+
+# ---- review lists ---------------------------------------------------------------------------
+def duplicate_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of people who may be one person entered twice: equal names, close birth years, a parent in common."""
+    from kinfold.operators import review
+
+    p = _p(spark, folder)
+    return select_columns(
+        review.duplicate_people(p.life, p.relationships),
+        "tree_id bigint, person_a string, person_b string, year_gap int, shared_parents bigint",
+    )
+
+
+def date_contradictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates of a person and their parents that can't all be true."""
+    from kinfold.operators import review
+
+    p = _p(spark, folder)
+    return select_columns(
+        review.date_contradictions(p.events, p.dates, p.participants, p.relationships, p.families, p.family_children),
+        "tree_id bigint, person_id string, rule string, event_id string, parent_id string",
+    )
+
+
+def event_sources_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Births, marriages and deaths of direct ancestors that cite no source."""
+    from kinfold.operators import review
+
+    p = _p(spark, folder)
+    return select_columns(
+        review.event_sources_gap(p.depth, p.branches, p.participants, p.events, p.event_citations),
+        "tree_id bigint, person_id string, event_id string, type string, date_raw string, place_raw string, "
+        "depth int, branch_id string, gap_events bigint",
+    )
+
+
+def export_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Records added, removed or changed between each tree's two newest exports."""
+    from kinfold.operators import changes
+
+    p = _p(spark, folder)
+    return select_columns(
+        changes.export_changes(p.filled, p.table("export_manifest")),
+        "tree_id bigint, record_xref string, record_type string, change string, lines_added bigint, lines_removed bigint",
+    )
+
+
+def source_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Source titles of each tree in the categories of the user's title table."""
+    from kinfold.operators import settings
+
+    p = _p(spark, folder)
+    return select_columns(
+        settings.source_categories(p.table("tree_settings"), p.sources, p.event_citations, p.person_citations),
+        "tree_id bigint, source_title string, category string, mapped boolean, sources bigint, citations bigint",
+    )
+
+
+def rule_table_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Unknown actions and wrong weight sums in the user's scoring rules."""
+    from kinfold.operators import settings
+
+    return settings.rule_table_checks(_p(spark, folder).table("tree_settings"))
+
+
 # ---- signals and scores ---------------------------------------------------------------------
 def current_story_status(spark: SparkSession, folder: str) -> DataFrame:
     """Current story state per person from the repeatedly edited story record."""
@@ -888,6 +964,18 @@ def latest_snapshots(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     return scoring.latest_snapshots(spark.read.parquet(f"{history}/people"), n)
 
 
+def score_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """How each branch's people and scores changed from one snapshot date to the next."""
+    from kinfold.operators import history
+
+    return select_columns(
+        history.score_trends(_p(spark, folder).table("score_history")),
+        "tree_id bigint, branch_id string, snapshot_date date, previous_date date, people bigint, "
+        "mean_completeness double, mean_evidence double, mean_overall double, overall_change double, joined bigint, "
+        "newly_written bigint",
+    )
+
+
 # ---- calibration ----------------------------------------------------------------------------
 def signal_fire_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Share of people firing each signal, with warnings."""

@@ -18,6 +18,10 @@ INPUT_TABLES = (
     "match_overrides",
     "story_status",
     "place_merge_requests",
+    "document_pages",
+    "score_history",
+    "week_plan",
+    "tree_settings",
 )
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinfold.operators.scoring import rules_of, weight_of
+
 SCORE_DIMENSIONS = ["completeness_score", "evidence_score", "overall_score", "story_potential"]
 
 # Fire-rate warning limits (percent of people) by signal; zero fires always warn.
@@ -126,18 +128,21 @@ def threshold_sweep(ws: DataFrame, metric: str = "weighted_story", start: int =
     return g.withColumn("metric", F.lit(metric))
 
 
-def quality_checks(places: DataFrame, canon_assign: DataFrame, long: DataFrame, weights: DataFrame,
-                   scores: DataFrame, wide: DataFrame) -> DataFrame:
-    """One report of data invariants: each check with its count of violations."""
+def quality_checks(places: DataFrame, canon_assign: DataFrame, settings: DataFrame, scores: DataFrame, wide: DataFrame) -> DataFrame:
+    """One report of data invariants: each check with its count of violations.
+
+    `fired_within_applicable` counts people whose fired signals, whether or not they apply, weigh more than all that do;
+    `rule_has_weight` counts signals of the users' own rule tables without a base score or a category weight.
+    """
+    by_dimension = [[rule for rule in rules_of(dimension=name) if rule[3] > 0] for name in ("completeness", "evidence")]
+    above = [weight_of(rules, "SIGNAL") > weight_of(rules, "APPLIES") for rules in by_dimension]
+    rules = settings.select("tree_id", F.inline("signals")).where(F.col("signal_code").isNotNull())
     checks = [
         ("place_fields_set", places.where(F.col("display").isNull() | F.col("level").isNull()
                                           | (F.col("place_key").isNull() & (F.col("token_count") > 0)))),
         ("variant_has_canonical", canon_assign.where(F.col("place_key").isNotNull() & F.col("canonical_id").isNull())),
-        ("fired_within_applicable", scores.where(
-            (F.col("completeness_fired") > F.col("completeness_applicable"))
-            | (F.col("evidence_fired") > F.col("evidence_applicable")))),
-        ("signal_has_weight", long.select("signal_code").distinct().join(
-            weights.where(F.col("base_score").isNotNull()), "signal_code", "left_anti")),
+        ("fired_within_applicable", wide.where(above[0] | above[1])),
+        ("rule_has_weight", rules.where(F.col("base_score").isNull() | F.col("category_weight").isNull())),
         ("scores_present", scores.where(F.col("overall_score").isNull())),
         ("military_signals_exclusive", wide.where(F.col("SIGNAL_CONFIRMED_MILITARY")
                                                   & F.col("SIGNAL_UNCONFIRMED_MILITARY"))),

@@ -1,7 +1,7 @@
 """Scores, ranks, worklists and snapshots built from the research signals.
 
-Weights are a 42-row rule table (a fixed, proven size), so it is broadcast;
-everything else is grouped per person, branch or tree.  The percent rank of
+All signals of a person stand in one wide row, where their weights are added up;
+everything else is grouped per branch or tree.  The percent rank of
 story potential is computed from a per-tree histogram of values instead of a
 window over every person of a tree, so no task sorts a whole tree.
 """
@@ -9,11 +9,14 @@ window over every person of a tree, so no task sorts a whole tree.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinfold.functions.rules import category_weights_table, weights_table
+from kinfold.functions.columns import bounded_broadcast
+from kinfold.functions.rules import SIGNALS, category_weights_table, weights_table
 
 KEY = ["tree_id", "person_id"]
 
@@ -27,37 +30,49 @@ def signal_applicability(long: DataFrame, weights: DataFrame) -> DataFrame:
     return long.join(w, "signal_code")
 
 
-def person_scores(applic: DataFrame, ctx: DataFrame) -> DataFrame:
-    """Completeness and evidence: share of applicable positive weight not fired; overall blends them."""
-    pos = F.col("base_score") > 0
-    app = F.col("applicable")
-    fired = F.col("fired") & app
-
-    def sums(dim: str):
-        d = F.col("dimension") == dim
-        return (
-            F.sum(F.when(d & pos & app, F.col("base_score")).otherwise(0)).alias(f"{dim}_applicable"),
-            F.sum(F.when(d & pos & fired, F.col("base_score")).otherwise(0)).alias(f"{dim}_fired"),
-        )
-
-    g = applic.groupBy(*KEY).agg(
-        *sums("completeness"), *sums("evidence"),
-        F.sum(F.when((F.col("dimension") == "narrative") & pos & F.col("fired"), F.col("base_score")).otherwise(0)).alias(
-            "narrative_fired"),
-        F.sort_array(F.collect_list(F.when((F.col("intent") == "narrative") & F.col("fired") & pos,
-                                           F.col("signal_code")))).alias("narrative_signals"),
-    )
+def weight_of(rules: list[tuple], *flags: str) -> Column:
+    """Base scores of the rules whose flags (SIGNAL_, APPLIES_) all hold for the person, added up."""
+    total = F.lit(0).cast("bigint")
+    for code, *_, base_score, _, _, _ in rules:
+        holds = reduce(and_, (F.col(f"{flag}_{code}") for flag in flags))
+        total = total + F.when(holds, base_score).otherwise(0)
+    return total
+
+
+def _fired_codes(rules: list[tuple]) -> Column:
+    return F.array_compact(F.array(*(F.when(F.col(f"SIGNAL_{rule[0]}"), F.lit(rule[0])) for rule in sorted(rules))))
+
+
+def rules_of(**wanted: str) -> list[tuple]:
+    """The rules of a category, intent or dimension."""
+    place = {"category": 1, "intent": 2, "dimension": 4}
+    return [rule for rule in SIGNALS if all(rule[place[name]] == value for name, value in wanted.items())]
+
+
+def person_scores(wide: DataFrame) -> DataFrame:
+    """Completeness and evidence: share of applicable positive weight not fired; overall blends them.
+
+    All signals of a person stand in one row, so the weights are added up there, without a shuffle.
+    """
+    sums = {}
+    for dimension in ("completeness", "evidence"):
+        rules = [rule for rule in rules_of(dimension=dimension) if rule[3] > 0]
+        sums[f"{dimension}_applicable"] = weight_of(rules, "APPLIES")
+        sums[f"{dimension}_fired"] = weight_of(rules, "SIGNAL", "APPLIES")
+    sums["narrative_fired"] = weight_of([rule for rule in rules_of(dimension="narrative") if rule[3] > 0], "SIGNAL")
+    sums["narrative_signals"] = _fired_codes([rule for rule in rules_of(intent="narrative") if rule[3] > 0])
 
     def score(dim: str) -> Column:
         a, f = F.col(f"{dim}_applicable"), F.col(f"{dim}_fired")
         return F.when(a > 0, F.round(F.lit(100.0) * (a - f) / a)).cast("int")
 
+    about = ["display_name", "proximity", "depth", "branch_id", "branch_label", "birth_year", "death_year"]
+    g = wide.select(*KEY, *(column.alias(name) for name, column in sums.items()), *about,
+                    F.coalesce("story_written", F.lit(False)).alias("story_written"))
     g = g.withColumn("completeness_score", score("completeness")).withColumn("evidence_score", score("evidence"))
     g = g.withColumn("overall_raw", 0.4 * F.col("completeness_score") + 0.6 * F.col("evidence_score"))
     g = g.withColumn("overall_score", F.round("overall_raw").cast("int"))
-    c = ctx.select(*KEY, "display_name", "proximity", "depth", "branch_id", "branch_label", "birth_year", "death_year",
-                   F.coalesce("story_written", F.lit(False)).alias("story_written"))
-    return g.join(c, KEY, "left")
+    return g.select(*KEY, *sums, "completeness_score", "evidence_score", "overall_raw", "overall_score", *about, "story_written")
 
 
 def percent_rank_by_histogram(df: DataFrame, group: list[str], value: str, out: str) -> DataFrame:
@@ -132,28 +147,21 @@ def _old_multipliers(p: Column, d: Column, depth_values: tuple) -> tuple[Column,
     return pm, dm
 
 
-def integrity_priority(applic: DataFrame, lineage: DataFrame) -> DataFrame:
+def integrity_priority(wide: DataFrame) -> DataFrame:
     """Older integrity priority: capped evidence and completeness sums, blended, times position; higher is urgent."""
-    fired = applic.where(F.col("fired") & (F.col("intent") == "integrity"))
-    g = fired.groupBy(*KEY).agg(
-        F.sum(F.when(F.col("category") == "evidence", F.col("base_score")).otherwise(0)).alias("_ev"),
-        F.sum(F.when(F.col("category") == "completeness", F.col("base_score")).otherwise(0)).alias("_co"),
-        F.concat_ws(", ", F.sort_array(F.collect_list(F.when(F.col("category") == "evidence", F.col("signal_code"))))).alias(
-            "evidence_reasons"),
-        F.concat_ws(", ", F.sort_array(F.collect_list(F.when(F.col("category") == "completeness",
-                                                             F.col("signal_code"))))).alias("completeness_reasons"),
+    evidence, completeness = (rules_of(intent="integrity", category=name) for name in ("evidence", "completeness"))
+    x = wide.select(
+        *KEY, "proximity", "depth", weight_of(evidence, "SIGNAL").alias("_ev"), weight_of(completeness, "SIGNAL").alias("_co"),
+        F.array_join(_fired_codes(evidence), ", ").alias("evidence_reasons"),
+        F.array_join(_fired_codes(completeness), ", ").alias("completeness_reasons"),
     )
-    people = applic.select(*KEY).distinct()
-    x = people.join(g, KEY, "left").join(lineage.select(*KEY, "proximity", "depth"), KEY, "left")
-    ev = F.least(F.lit(100), F.coalesce("_ev", F.lit(0)))
-    co = F.least(F.lit(100), F.coalesce("_co", F.lit(0)))
+    ev, co = F.least(F.lit(100), "_ev"), F.least(F.lit(100), "_co")
     pm, dm = _old_multipliers(F.col("proximity"), F.col("depth"), (1.4, 1.2, 1.1))
     plain = F.round((ev + co) * pm * dm, 2)
     band = F.when(plain >= 80, "high").when(plain >= 60, "moderate").when(plain >= 40, "some").otherwise("low")
     return x.select(
         *KEY, ev.alias("evidence_fragility_score"), co.alias("completeness_risk_score"),
-        F.coalesce("evidence_reasons", F.lit("")).alias("evidence_reasons"),
-        F.coalesce("completeness_reasons", F.lit("")).alias("completeness_reasons"),
+        "evidence_reasons", "completeness_reasons",
         pm.alias("proximity_multiplier"), dm.alias("depth_multiplier"),
         F.round(ev * 0.6 + co * 0.4, 2).alias("integrity_base_score"),
         F.round((ev * 0.6 + co * 0.4) * pm * dm, 2).alias("integrity_priority_score"),
@@ -161,17 +169,14 @@ def integrity_priority(applic: DataFrame, lineage: DataFrame) -> DataFrame:
     )
 
 
-def narrative_priority(applic: DataFrame, lineage: DataFrame) -> DataFrame:
+def narrative_priority(wide: DataFrame) -> DataFrame:
     """Older narrative priority: capped texture, family and context sums (story written counts -50)."""
-    fired = applic.where(F.col("fired") & (F.col("intent") == "narrative"))
     cats = ["texture", "family", "context"]
-    g = fired.groupBy(*KEY).agg(
-        *[F.sum(F.when(F.col("category") == c, F.col("base_score")).otherwise(0)).alias(f"_{c}") for c in cats],
-        F.concat_ws(", ", F.sort_array(F.collect_list("signal_code"))).alias("narrative_reasons"),
+    x = wide.select(
+        *KEY, "proximity", "depth", *(weight_of(rules_of(intent="narrative", category=c), "SIGNAL").alias(f"_{c}") for c in cats),
+        F.array_join(_fired_codes(rules_of(intent="narrative")), ", ").alias("narrative_reasons"),
     )
-    people = applic.select(*KEY).distinct()
-    x = people.join(g, KEY, "left").join(lineage.select(*KEY, "proximity", "depth"), KEY, "left")
-    t, f, c = [F.least(F.lit(100), F.coalesce(f"_{k}", F.lit(0))) for k in cats]
+    t, f, c = [F.least(F.lit(100), f"_{k}") for k in cats]
     pm = F.when(F.col("proximity") == 0, 1.5).when(F.col("proximity") == 1, 1.25).when(
         F.col("proximity") == 2, 1.0).otherwise(0.8)
     d = F.col("depth")
@@ -181,7 +186,7 @@ def narrative_priority(applic: DataFrame, lineage: DataFrame) -> DataFrame:
     band = F.when(score >= 20, "high").when(score >= 15, "moderate").when(score >= 10, "some").otherwise("low")
     return x.select(
         *KEY, t.alias("texture_score"), f.alias("family_score"), c.alias("context_score"),
-        F.coalesce("narrative_reasons", F.lit("")).alias("narrative_reasons"),
+        "narrative_reasons",
         pm.alias("proximity_multiplier"), dm.alias("depth_multiplier"),
         F.round(blend, 2).alias("narrative_base_score"), score.alias("narrative_priority_score"),
         band.alias("narrative_band"),
@@ -254,50 +259,58 @@ def story_progress(ws: DataFrame, goal: int = 50) -> DataFrame:
                     F.greatest(F.lit(goal) - F.col("written"), F.lit(0)).alias("remaining"), "people")
 
 
-WEEK_MODES = ["housekeeping", "tree_building", "dna", "writing"]
+#: What people are ranked by in a week of each kind, and whether the lowest or the highest come first.
 MODE_METRIC = {
     "housekeeping": ("weighted_evidence", "asc"),
     "tree_building": ("weighted_completeness", "asc"),
     "dna": ("weighted_overall", "asc"),
-    "writing": ("weighted_story", "desc"),
+    "story_writing": ("weighted_story", "desc"),
 }
 
 
+def _this_sunday(day: dt.date) -> dt.date:
+    return day - dt.timedelta(days=(day.weekday() + 1) % 7)
+
+
 def default_week_plan(branches: DataFrame, as_of: dt.date, weeks: int = 4) -> DataFrame:
-    """A plan per tree when none is kept: weeks from this Sunday, modes in turn, branches in turn."""
-    start = as_of - dt.timedelta(days=(as_of.weekday() + 1) % 7)
+    """A plan for trees whose owner keeps none: weeks from this Sunday, modes in turn, branches in turn."""
     b = branches.select("tree_id", "branch_id").distinct()
     w = Window.partitionBy("tree_id").orderBy("branch_id")
     b = b.withColumn("_i", F.row_number().over(w) - 1).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("tree_id")))
     wk = F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("week_index")
     plan = b.select("tree_id", "branch_id", "_i", "_n", wk).where(F.col("week_index") % F.col("_n") == F.col("_i"))
-    modes = F.array(*[F.lit(m) for m in WEEK_MODES])
+    modes = F.array(*[F.lit(m) for m in MODE_METRIC])
     return plan.select(
-        "tree_id", F.date_add(F.lit(start), F.col("week_index") * 7).alias("week_commencing"), "week_index",
-        F.get(modes, F.col("week_index") % len(WEEK_MODES)).alias("mode"), F.col("branch_id").alias("branch"),
-        F.lit(False).alias("skipped"), F.lit(None).cast("string").alias("mode_override"),
-        F.lit(None).cast("string").alias("branch_override"),
+        "tree_id", F.date_add(F.lit(_this_sunday(as_of)), F.col("week_index") * 7).alias("week_start"),
+        F.get(modes, F.col("week_index") % len(MODE_METRIC)).alias("mode"), "branch_id",
     )
 
 
-def weekly_worklist(ws: DataFrame, plan: DataFrame, as_of: dt.date, k: int = 10, weeks: int = 4) -> DataFrame:
-    """For the next planned weeks, the top k people of that week's branch ranked by the week's mode."""
-    start = as_of - dt.timedelta(days=(as_of.weekday() + 1) % 7)
-    p = plan.where(~F.coalesce("skipped", F.lit(False)) & (F.col("week_commencing") >= F.lit(start)))
-    wn = Window.partitionBy("tree_id").orderBy("week_commencing")
-    p = p.withColumn("_wn", F.row_number().over(wn)).where(F.col("_wn") <= weeks).select(
-        "tree_id", "week_commencing", F.coalesce("mode_override", "mode").alias("mode"),
-        F.coalesce("branch_override", "branch").alias("branch_id"),
-    )
-    x = p.join(ws, ["tree_id", "branch_id"])
+def planned_weeks(kept: DataFrame, branches: DataFrame, as_of: dt.date, weeks: int = 4) -> DataFrame:
+    """Mode and branch of each tree's next weeks: as its owner planned and changed them, without skipped weeks.
+
+    A skipped week gives way to the one after it.  Trees without any plan get the default one.
+    """
+    sunday = F.lit(_this_sunday(as_of))
+    own = kept.where(~F.coalesce("skipped", F.lit(False)) & (F.col("week_start") >= sunday)).select(
+        "tree_id", "week_start", F.coalesce("mode_override", "mode").alias("mode"),
+        F.coalesce("branch_override", "branch_id").alias("branch_id")).dropDuplicates(["tree_id", "week_start"])
+    unplanned = branches.join(kept.select("tree_id").distinct(), "tree_id", "left_anti")
+    ahead = F.row_number().over(Window.partitionBy("tree_id").orderBy("week_start"))
+    return own.unionByName(default_week_plan(unplanned, as_of, weeks)).withColumn("_ahead", ahead).where(F.col("_ahead") <= weeks).drop("_ahead")
+
+
+def weekly_worklist(ws: DataFrame, plan: DataFrame, k: int = 10) -> DataFrame:
+    """For each planned week, the top k people of its branch ranked by its mode."""
+    x = plan.join(ws, ["tree_id", "branch_id"])
     key = F.lit(None).cast("double")
     for mode, (metric, direction) in MODE_METRIC.items():
         v = F.col(metric) if direction == "asc" else -F.col(metric)
         key = F.when(F.col("mode") == mode, v).otherwise(key)
     x = x.withColumn("_key", key).where(F.col("_key").isNotNull())
-    w = Window.partitionBy("tree_id", "week_commencing").orderBy(F.asc("_key"), F.asc("person_id"))
+    w = Window.partitionBy("tree_id", "week_start").orderBy(F.asc("_key"), F.asc("person_id"))
     return x.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
-        "tree_id", "week_commencing", "mode", "branch_id", "branch_label", "rank", "person_id", "display_name",
+        "tree_id", F.col("week_start").alias("week_commencing"), "mode", "branch_id", "branch_label", "rank", "person_id", "display_name",
         "weighted_completeness", "weighted_evidence", "weighted_overall", "weighted_story",
     )
 
@@ -317,10 +330,11 @@ def branch_snapshot(bs: DataFrame, shape: DataFrame, cousins: DataFrame, snapsho
 
 
 def latest_snapshots(history: DataFrame, n: int = 2) -> DataFrame:
-    """Rows of the n most recent snapshot dates."""
-    dates = history.select("snapshot_date").distinct()
-    top = dates.orderBy(F.desc("snapshot_date")).limit(n)
-    return history.join(F.broadcast(top), "snapshot_date", "left_semi")
+    """Rows of each tree's n most recent snapshot dates; rows that a repeated run wrote again count once."""
+    newest = Window.partitionBy("tree_id").orderBy(F.desc("snapshot_date"))
+    dates = history.select("tree_id", "snapshot_date").distinct().withColumn("_newest", F.row_number().over(newest)).where(F.col("_newest") <= n)
+    recent = history.join(bounded_broadcast(dates.drop("_newest")), ["tree_id", "snapshot_date"], "left_semi")
+    return recent.dropDuplicates([*KEY, "snapshot_date"])
 
 
 def weights(spark: SparkSession) -> DataFrame:

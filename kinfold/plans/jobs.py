@@ -62,6 +62,17 @@ def snapshot_scores(p: Pipeline, history: str, snapshot_date: dt.date) -> tuple[
             spark.read.parquet(branch_path).where(F.col("snapshot_date") == d))
 
 
+def score_history(p: Pipeline, history: str) -> DataFrame:
+    """The dataset's score history, followed by the snapshots that were appended to `history` since."""
+    columns = p.table("score_history").columns
+    kept = p.table("score_history")
+    if _exists(p.spark, f"{history}/people"):
+        known = kept.select("tree_id", "snapshot_date").distinct()
+        added = p.spark.read.parquet(f"{history}/people").join(known, ["tree_id", "snapshot_date"], "left_anti")
+        kept = kept.unionByName(added.select(columns))
+    return kept
+
+
 def _tree_shape(p: Pipeline) -> DataFrame:
     from kinfold.operators import graph
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import hashlib
 import threading
 from collections.abc import Callable
 
@@ -79,9 +80,14 @@ class Pipeline:
             return self._published[name]
 
     def lasting(self, name: str) -> str:
-        """A folder for state that outlives the session: under `spark.kinfold.state.dir` if set, else this run's folder."""
+        """A folder for state of this dataset that outlives the session, so that a later one goes on from there.
+
+        It lies under `spark.kinfold.state.dir`, apart for each dataset folder; without that setting it is in this
+        run's folder and ends with it.
+        """
         root = self.spark.conf.get("spark.kinfold.state.dir", None)
-        return f"{root.rstrip('/')}/{name}" if root else self.store.path(name)
+        dataset = hashlib.sha256(self.src.folder.encode()).hexdigest()[:16]
+        return f"{root.rstrip('/')}/{dataset}/{name}" if root else self.store.path(name)
 
     # ---- ingest -------------------------------------------------------------------------
     @layer
@@ -447,7 +453,7 @@ class Pipeline:
     def scores(self) -> DataFrame:
         from kinfold.operators import scoring
 
-        return scoring.person_scores(self.applicability, self.context)
+        return scoring.person_scores(self.signals)
 
     @layer
     def weighted(self) -> DataFrame:
@@ -465,13 +471,13 @@ class Pipeline:
     def integrity(self) -> DataFrame:
         from kinfold.operators import scoring
 
-        return scoring.integrity_priority(self.applicability, self.lineage)
+        return scoring.integrity_priority(self.signals)
 
     @layer
     def narrative(self) -> DataFrame:
         from kinfold.operators import scoring
 
-        return scoring.narrative_priority(self.applicability, self.lineage)
+        return scoring.narrative_priority(self.signals)
 
     @layer
     def fire_rates(self) -> DataFrame:

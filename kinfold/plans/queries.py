@@ -64,7 +64,7 @@ def ingest_export(spark: SparkSession, folder: str) -> DataFrame:
     from kinfold.plans import jobs
 
     p = _p(spark, folder)
-    landed = jobs.ingest_export(p, p.store.path("tables/ingest_ledger"), p.store.path("tables/landed_lines"), p.run_ts)
+    landed = jobs.ingest_export(p, p.lasting("ingest_ledger"), p.lasting("landed_lines"), p.run_ts)
     return select_columns(
         landed,
         "tree_id bigint, file_id string, line_no bigint, level int, xref_id string, tag string, value string, "
@@ -940,8 +940,7 @@ def weekly_worklist(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     from kinfold.operators import scoring
 
     p = _p(spark, folder)
-    plan = scoring.default_week_plan(p.branch_scores, p.as_of)
-    return scoring.weekly_worklist(p.weighted, plan, p.as_of, k)
+    return scoring.weekly_worklist(p.weighted, scoring.planned_weeks(p.table("week_plan"), p.branch_scores, p.as_of), k)
 
 
 def snapshot_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -954,14 +953,12 @@ def snapshot_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_snapshots(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
-    """Rows of the n most recent snapshot dates of the person score history."""
+    """Rows of each tree's n most recent snapshot dates, snapshots of earlier sessions included."""
     from kinfold.operators import scoring
     from kinfold.plans import jobs
 
     p = _p(spark, folder)
-    history = p.lasting("history")
-    jobs.snapshot_scores(p, history, p.as_of)
-    return scoring.latest_snapshots(spark.read.parquet(f"{history}/people"), n)
+    return scoring.latest_snapshots(jobs.score_history(p, p.lasting("history")), n)
 
 
 def score_trends(spark: SparkSession, folder: str) -> DataFrame:
@@ -1031,12 +1028,10 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Data invariants with their violation counts."""
-    from kinfold.functions.rules import weights_table
     from kinfold.operators import calibration
 
     p = _p(spark, folder)
-    return calibration.quality_checks(p.places, p.place_assignments, p.signals_long, weights_table(spark), p.scores,
-                                      p.signals)
+    return calibration.quality_checks(p.places, p.place_assignments, p.table("tree_settings"), p.scores, p.signals)
 
 
 def calibrate_scores(spark: SparkSession, folder: str) -> DataFrame:

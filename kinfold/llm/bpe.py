@@ -3,7 +3,9 @@
 The leaves of a word's tree hold the merge rank of each pair of neighbouring
 tokens, so the root yields the leftmost pair of the lowest rank.  A merge
 changes three leaves, and only the paths from them to the root are updated.
-Trees of many words are kept in one array and take their merges together.
+Trees of many words are kept in one array and take their merges together.  In a
+long word all places of the lowest pair are merged together instead: what a
+merge makes can only be merged further at a higher rank.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from kinfold.llm.texts import id_and_text, slabs
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CACHED_WORDS = 400_000
 TREE_CELLS = 1 << 20
+#: Bytes from which a word is merged on its own.
+LONG_WORD = 512
 _NONE = np.iinfo(np.int64).max
 
 
@@ -51,6 +55,10 @@ class ByteBpe:
         keys = np.array([vocabulary[a] << 32 | vocabulary[b] for a, b in pairs], np.int64)
         self.ranks = np.argsort(keys, kind="stable")
         self.keys = keys[self.ranks]
+        made = np.full(max(vocabulary.values()) + 1, -1, np.int64)
+        np.maximum.at(made, self.merged, np.arange(len(pairs)))
+        #: Whether each token is made before any merge that uses it.
+        self.in_order = bool((np.maximum(made[keys >> 32], made[keys & 0xFFFFFFFF]) < np.arange(len(pairs))).all())
         self.split = regex.compile(SPLIT)
         self.apart = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.cache: dict[str, bytes] = {}
@@ -81,6 +89,10 @@ class ByteBpe:
         widths = 1 << np.ceil(np.log2(np.maximum(sizes, 2))).astype(np.int64)
         for width in np.unique(widths):
             chosen = np.flatnonzero(widths == width)
+            if width >= LONG_WORD and self.in_order:
+                for i in chosen:
+                    out[i] = self._merge_long(words[i], int(width))
+                continue
             for at in range(0, len(chosen), max(1, TREE_CELLS // int(width))):
                 group = chosen[at : at + max(1, TREE_CELLS // int(width))]
                 for i, ids in zip(group, self._merge([words[i] for i in group], int(width))):
@@ -131,6 +143,42 @@ class ByteBpe:
         return [joined[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
 
+    def _merge_long(self, word: bytes, width: int) -> bytes:
+        """Merge one word; `width` is a power of two and no less than its size."""
+        ids = np.full(width + 1, -1, np.int64)
+        ids[: len(word)] = self.byte_ids[np.frombuffer(word, np.uint8)]
+        places = np.arange(width)
+        after, before = np.minimum(np.arange(1, width + 2), width), np.arange(-1, width)
+        tree = np.full(2 * width, _NONE, np.int64)
+        tree[width:] = self._rank(ids[:width], ids[1:], places, width)
+        level = width
+        while level > 1:
+            tree[level // 2 : level] = np.minimum(tree[level : 2 * level : 2], tree[level + 1 : 2 * level : 2])
+            level //= 2
+        while tree[1] != _NONE:
+            rank, nodes = tree[1] // width, np.ones(1, np.int64)
+            while nodes[0] < width:  # down to all leaves of the lowest rank
+                nodes = np.column_stack([2 * nodes, 2 * nodes + 1]).ravel()
+                nodes = nodes[tree[nodes] // width == rank]
+            left = nodes - width
+            # Where a pair shares a token with the one before it, as in a run of one sign, every other one is merged.
+            free = np.append(True, after[left[:-1]] != left[1:])
+            left = left[(np.arange(len(left)) - np.flatnonzero(free)[np.cumsum(free) - 1]) % 2 == 0]
+            right = after[left]
+            ahead = after[right]
+            ids[left], ids[right] = self.merged[rank], -1
+            after[left], before[ahead] = ahead, left
+            tree[width + right] = _NONE
+            behind = before[left]
+            changed = np.append(left, behind[behind >= 0])
+            tree[width + changed] = self._rank(ids[changed], ids[after[changed]], changed, width)
+            nodes = np.unique(np.append(changed, right)) + width
+            while nodes[0] > 1:
+                nodes = np.unique(nodes >> 1)
+                tree[nodes] = np.minimum(tree[2 * nodes], tree[2 * nodes + 1])
+        return ids[ids >= 0].astype("<u4").tobytes()
+
+
 @lru_cache(2)
 def codec(description: str) -> ByteBpe:
     """One codec, with its cache of encoded words, for all tasks of a Python worker."""

@@ -71,25 +71,31 @@ NAMES = {
 
 #: A normalised notice that names a licence; its group is the name.
 NOTICE = (
-    r"^(?:(?:this|the|these|all|our)(?: (?!not |never )[a-z0-9]+){0,4} (?:is|are) )?(?:licensed|released|distributed|published|available|made available) "
-    r"under (?:the terms of )?(?:the |an? )?(.+?)(?: or (?:any )?later(?: version)?| only)?(?: licen[cs]e)?(?: (?:see|https?) .*)?$"
+    r"^(?:(?:this|the|these|all|our)(?: (?!not |never )[a-z0-9]+){0,4} (?:is|are) )?(?:(?:dual|dually|multi) )?(?:licensed|released|distributed|published|available|made available) "
+    r"under (?:the terms of )?(?:either |both )?(?:of )?(?:the |an? )?(.+?)(?: or (?:any )?later(?: version)?| only)?(?: licen[cs]es?)?(?: (?:see|https?) .*)?$"
 )
+#: What stands between the names of a notice that offers several licences, and what may follow each name.
+BETWEEN = r" (?:and|or) (?!(?:any )?later)(?:the |an? )?"
+AFTER = r"(?: or (?:any )?later(?: version)?| only)?(?: licen[cs]es?)?(?: with .*)?$"
 
 #: Wordings that differ from text to text, and the fixed ones that take their place before sentences are parted.
 FIXED = {
+    r"(?i)</?(?:p|div|li|td|th|tr|h[1-6]|br|pre|blockquote|footer|header|section)(?:\s[^<>]{0,500})?/?>": "\n\n",
+    r"</?[A-Za-z][^<>]{0,500}>": " ",
     r"(?is)\bneither\W+the\W+names?\W+of\W(?:(?!\n\s*\n).){1,500}?\Wnor\W+the\W+names\W+of\W+(?:its|their|any)\W+contributors\b": "Neither the name of the copyright holder nor the names of its contributors",
     r"(?i)\bv\.\s+(?=[0-9])": "v",
     r"(?i)\bSPDX-License-Identifier:[ \t]*": "\n\nLicensed under ",
 }
 
 #: Licence rules, each with one or more ways to meet it: identifiers that follow each other
-#: in this order, where other licence sentences may stand between them.
+#: in this order, where other licence sentences may stand between them.  After "no", the last one
+#: must not follow before the first one stands there again.
 RULES = {
     "Apache-2.0": [["apache_notice"], ["apache_header", "apache_use"]],
     "MIT": [["mit_notice"], ["mit_short"], ["mit_grant", "mit_notice_kept"]],
     "GPL-2.0": [["gpl2_notice"], ["gpl_free", "gpl2_terms", "gpl2_version"], ["gpl2_only"]],
     "GPL-3.0": [["gpl3_notice"], ["gpl_free", "gpl3_terms"]],
-    "BSD-2-Clause": [["bsd_grant", "bsd_source", "bsd_binary"]],
+    "BSD-2-Clause": [["bsd_grant", "bsd_source", "bsd_binary", "no", "bsd_names"]],
     "BSD-3-Clause": [["bsd_grant", "bsd_source", "bsd_binary", "bsd_names"]],
     "LGPL-2.1": [["lgpl_terms", "lgpl21_version"]],
     "LGPL-3.0": [["lgpl3_terms"]],
@@ -103,9 +109,6 @@ RULES = {
     "CC-BY-NC-4.0": [["cc_by_nc"]],
 }
 
-#: The first rule doesn't count where the second, which contains it, is met.
-SUPERSEDED = {"BSD-2-Clause": "BSD-3-Clause"}
-
 #: Each known sentence holds one of these; texts without them are not split.
 HINTS = r"(?i)licen[cs]e|software|redistribution|(?:released|distributed|published|available)\s+under"
 
@@ -124,13 +127,19 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     found = docs.select(F.col("doc_id").cast("long"), F.when(text.rlike(HINTS), _identifiers(text)).alias("sentences"))
     found = found.withColumn("sentences", F.coalesce("sentences", F.array().cast("array<string>")))
     trail = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
-    met = {name: _any(trail.rlike(".*".join(f" {x} " for x in way)) for way in [*ways, [_named(name)]]) for name, ways in RULES.items()}
-    for name, longer in SUPERSEDED.items():
-        met[name] = met[name] & ~met[longer]
+    met = {name: _any(trail.rlike(_trail(way)) for way in [*ways, [_named(name)]]) for name, ways in RULES.items()}
     names = F.array(*(F.when(condition, F.lit(name)) for name, condition in met.items()))
     return found.withColumn("licenses", F.sort_array(F.array_compact(names)))
 
 
+def _trail(way: list[str]) -> str:
+    """A pattern for the identifiers of a text, each between two spaces."""
+    if "no" not in way:
+        return ".*".join(f" {x} " for x in way)
+    same_notice = f"(?:(?! {way[0]} ).)*"
+    return same_notice.join(f" {x} " for x in way[:-2]) + f"(?!{same_notice} {way[-1]} )"
+
+
 def _any(conditions) -> Column:
     out = F.lit(False)
     for condition in conditions:
@@ -159,5 +168,12 @@ def _identifiers(text: Column) -> Column:
     read = F.flatten(F.transform(stretches, lambda s: F.when(s.contains("\n"), F.concat(F.array(s), F.split(s, "\n"))).otherwise(F.array(s))))
     sentences = F.transform(read, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
     sentences = F.transform(sentences, lambda s: F.when(s.contains(" under ") & ~s.isin(exact), F.regexp_replace(s, NOTICE, "under $1")).otherwise(s))
+    sentences = F.flatten(F.transform(sentences, lambda s: F.when(s.startswith("under ") & ~s.isin(list(known)), _several(s, list(known))).otherwise(F.array(s))))
     names = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
     return F.transform(F.filter(sentences, lambda s: s.isin(list(known))), lambda s: F.element_at(names, s))
+
+
+def _several(notice: Column, known: list[str]) -> Column:
+    """A notice for each of the licences that one names together, none if any of them is unknown."""
+    each = F.transform(F.split(F.substr(notice, F.lit(7)), BETWEEN), lambda name: F.concat(F.lit("under "), F.regexp_replace(name, AFTER, "")))
+    return F.when(F.forall(each, lambda name: name.isin(known)), each).otherwise(F.array().cast("array<string>"))

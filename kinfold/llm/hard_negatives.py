@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinfold.llm.blocks import met, number
 from kinfold.sources.storage import LayerStore
 
 ANCHOR_BLOCK, VECTOR_BLOCK = 2048, 4096
@@ -49,16 +50,16 @@ def mine(vectors: DataFrame, anchors: DataFrame, positives: int = 5, negatives:
     store = LayerStore(vectors.sparkSession)
     packed = store.scratch(vectors.where(usable).select(columns).mapInArrow(_pack, _PACKED), "bit_planes")
     anchors = anchors.where(usable).select(columns).distinct().withColumn("version", F.xxhash64("label", "values"))
-    blocks = -(-anchors.count() // ANCHOR_BLOCK) or 1, -(-packed.count() // VECTOR_BLOCK) or 1
+    blocks = number(anchors, ANCHOR_BLOCK), number(packed, VECTOR_BLOCK)
 
     order = Window.partitionBy("anchor_id", "version").orderBy(F.desc("score"), "vec_id")
-    best = _met(anchors, packed, blocks, lambda a, v: _positives(a, v, positives), "anchor_id long, version long, vec_id long, score long")
+    best = met(anchors, packed, blocks, lambda a, v: _positives(a, v, positives), "anchor_id long, version long, vec_id long, score long")
     best = best.withColumn("place", F.row_number().over(order)).where(F.col("place") <= positives)
     asked = best.groupBy(F.col("anchor_id").alias("vec_id"), "version").agg(F.sort_array(F.collect_list(F.struct("place", "score", "vec_id"))).alias("matches"))
     asked = store.scratch(anchors.join(asked, ["vec_id", "version"]), "matched_anchors")
 
     schema = "anchor_id long, version long, place int, positive_id long, positive_score long, vec_id long, score long"
-    found = _met(asked, packed, blocks, lambda a, v: _negatives(a, v, negatives, lowest, highest), schema)
+    found = met(asked, packed, blocks, lambda a, v: _negatives(a, v, negatives, lowest, highest), schema)
     order = Window.partitionBy("anchor_id", "version", "place").orderBy(F.desc("score"), "vec_id")
     found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= negatives)
     return found.select(
@@ -66,17 +67,6 @@ def mine(vectors: DataFrame, anchors: DataFrame, positives: int = 5, negatives:
     )
 
 
-def _met(anchors: DataFrame, packed: DataFrame, blocks: tuple[int, int], work, schema: str) -> DataFrame:
-    """Results of `work` on every pair of a block of anchors and a block of vectors."""
-
-    def dealt(rows: DataFrame, own: int) -> DataFrame:
-        names = ("anchor_block", "vector_block")
-        rows = rows.withColumn(names[own], F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int"))
-        return rows.withColumn(names[1 - own], F.explode(F.sequence(F.lit(0), F.lit(blocks[1 - own] - 1)))).groupBy(*names)
-
-    return dealt(anchors, 0).cogroup(dealt(packed, 1)).applyInArrow(work, schema)
-
-
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each vector as its least component and the bit planes of what the others exceed it by."""
     for batch in batches:

@@ -26,16 +26,26 @@ def roots(links: DataFrame) -> DataFrame:
         before = now
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        wide = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        wide = _with_least(both, least).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         wide = wide.distinct()
         least = wide.groupBy("a").agg(F.min("b").alias("low"))
-        near = wide.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        near = _with_least(wide, least).where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = near.unionByName(least.withColumnRenamed("low", "b")).distinct().checkpoint()
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     )
 
 
+def _with_least(links: DataFrame, least: DataFrame) -> DataFrame:
+    """Links with the `low` of their node a.
+
+    The join is on the inverted node, for which both sides are shuffled: so Spark
+    can split the links of a node that has very many over several tasks.
+    """
+    least = least.select(F.bitwise_not("a").alias("inverted"), "low")
+    return links.join(least, F.bitwise_not("a") == F.col("inverted")).select("a", "b", "low")
+
+
 def _summary(links: DataFrame) -> tuple:
     """Count and content hash of the links: equal sets of links give equal summaries."""
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kinfold.llm.texts import Texts, Words, counts_between, covered, id_and_text, mix, slabs, span_hashes, window_hashes, words
+from kinfold.llm.texts import Texts, Words, counts_between, covered, id_and_text, mix, quoted, slabs, span_hashes, window_hashes, words
 
 REPEAT_WINDOW = 5
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_echoes")
@@ -69,7 +69,7 @@ def ledger(docs: DataFrame) -> DataFrame:
 
 def keep(docs: DataFrame, policy: Policy) -> DataFrame:
     """The rows that the policy keeps, with all their columns."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").cast("string").alias("text"))
+    rows = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), F.col("text").cast("string").alias("text"))
     schema = T.StructType([rows.schema["row"], *(T.StructField(name, T.LongType()) for name in MEASURES)])
     return _with_failures(rows.mapInArrow(_measure("row"), schema)).where(policy.keeps()).select("row.*")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.llm.automaton import Automaton, compile_patterns
-from kinfold.llm.texts import Texts, id_and_text, slabs
+from kinfold.llm.texts import Texts, id_and_text, quoted, slabs, together
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,10 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The same rows and columns, with each secret in `text` replaced by its kind in angle brackets."""
+    """The same rows and columns, with each secret in `text` replaced by its kind in angle brackets.
+
+    Null and empty texts stay as they are.
+    """
     scan = _scanner(rules)
 
     def hide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,10 +94,11 @@ def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
                         kept += [text[at:a], f"<{rules[r].kind}>".encode()]
                     at = max(at, b)
                 changed[i] = b"".join([*kept, text[at:]]).decode()
-            column = batch.schema.get_field_index("text")
-            yield batch.set_column(column, batch.schema.field(column), pa.array(changed, batch.schema.field(column).type))
+            yield pa.record_batch([pa.array(changed, pa.string()), batch.column("row")], ["text", "row"])
 
-    return docs.withColumn("text", F.col("text").cast("string")).mapInArrow(hide, docs.withColumn("text", F.col("text").cast("string")).schema)
+    rows = docs.select(F.col("text").cast("string").alias("text"), together([name for name in docs.columns if name != "text"]).alias("row"))
+    hidden = rows.mapInArrow(hide, rows.schema)
+    return hidden.select(*("text" if name == "text" else F.col(f"row.{quoted(name)}") for name in docs.columns))
 
 
 def _scanner(rules: tuple[Rule, ...]):
@@ -109,12 +113,15 @@ def _scanner(rules: tuple[Rule, ...]):
         for i, places in _candidates(automaton, rules, states, texts):
             idle = np.flatnonzero(states == 0) if idle is None else idle
             low, high = texts.bounds[i], texts.bounds[i + 1]
-            spans = set()
+            spans, searched = set(), set()
             whole = texts.text(i) if any(tails[r] for r, _ in places) else b""
             for r, at in places:
                 before, after = np.searchsorted(idle, (at, at))
                 a = max(low, idle[before - 1] + 1) if before else low
                 b = min(high, idle[after]) if after < len(idle) else high
+                if (r, a) in searched:  # one search finds all matches of a stretch
+                    continue
+                searched.add((r, a))
                 for m in exact[r].finditer(texts.data[a:b].tobytes()):
                     if m.end(m.lastindex) - m.start(m.lastindex) >= rules[r].least:
                         end = int(a - low) + m.end()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from kinfold.llm.components import roots
-from kinfold.llm.texts import id_and_text, slabs
+from kinfold.llm.texts import id_and_text, quoted, slabs
 from kinfold.sources.storage import ensure_context_checkpoint
 
 HASH_SEED = 42
@@ -44,8 +44,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     linked = distinct.join(found, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
-    least = linked.groupBy("root").agg(F.min("first").alias("component_id"))
-    component = linked.join(least, "root").select("fingerprint", "component_id")
+    least = linked.groupBy("root").agg(F.min("first").alias("component_id")).select(F.bitwise_not("root").alias("inverted"), "component_id")
+    # On the inverted key both sides are shuffled for the join, so Spark can split a very large component.
+    component = linked.join(least, F.bitwise_not("root") == F.col("inverted")).select("fingerprint", "component_id")
     return marked.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
@@ -55,9 +56,9 @@ def first_of_each(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) ->
     Rows that share a doc_id are one document.  Rows without a doc_id can't
     stand for a component; of those, one of each distinct text stays.
     """
-    first = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id").select(F.col("doc_id").alias("first")).distinct()
+    first = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
     unknown = docs.where(F.col("doc_id").isNull()).dropDuplicates(["text"])
-    return docs.join(first, F.col("doc_id") == F.col("first"), "left_semi").unionByName(unknown)
+    return docs.join(first, "doc_id", "left_semi").select(*map(quoted, docs.columns)).unionByName(unknown)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:

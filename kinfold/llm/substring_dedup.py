@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kinfold.llm.texts import Texts, Words, covered, mix, slabs, span_hashes, window_hashes, words
+from kinfold.llm.texts import Texts, Words, covered, mix, slabs, span_hashes, together, window_hashes, words
 
 SEED_WORDS = 4
 
@@ -38,7 +38,7 @@ def drop_repeats(docs: DataFrame, min_words: int = 13, carry: Sequence[str] = ()
     not compared with each other.  An empty table gives an empty result.  The
     columns named in `carry` are passed on in `carried`.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.struct(F.lit(min_words).alias("min_words"), *carry).alias("carried"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), together(carry).alias("carried"))
     known = docs.where(F.col("doc_id").isNotNull())
     copies = _later_copies(known)
     seeds = _seeds(known, min_words).join(copies, "doc_id", "left_anti")
@@ -55,10 +55,12 @@ def drop_repeats(docs: DataFrame, min_words: int = 13, carry: Sequence[str] = ()
 
 def _later_copies(docs: DataFrame) -> DataFrame:
     """Ids of documents whose whole text a smaller doc_id has: nothing new can be found in them."""
-    texts = docs.select("doc_id", F.unhex(F.md5("text")).alias("digest"))
+    texts = docs.select("doc_id", F.md5("text").alias("digest"))
     first = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     same_id = texts.groupBy("doc_id").agg(F.min("digest").alias("digest"), F.max("digest").alias("other")).where("digest = other")
-    return same_id.join(first, "digest").where("first < doc_id").select("doc_id")
+    # As in _later_holders: by the mirrored digest, the copies of a very frequent text can be split over several tasks.
+    first = first.select(F.reverse("digest").alias("mirrored"), "first")
+    return same_id.join(first, F.reverse("digest") == F.col("mirrored")).where("first < doc_id").select("doc_id")
 
 
 def _seeds(docs: DataFrame, min_words: int) -> DataFrame:

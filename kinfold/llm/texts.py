@@ -8,13 +8,13 @@ A word is a run of bytes other than space and the ASCII controls 9 to 13.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLAB_BYTES = 2 << 20
@@ -176,6 +176,16 @@ def read_table(spark, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def quoted(name: str) -> str:
+    """A column name as an expression, so that dots in it are taken literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def together(names: Sequence[str]) -> Column:
+    """Columns as one struct, in which no name can clash; a struct can't be empty, so none give one of a null."""
+    return F.struct(*map(quoted, names)) if names else F.struct(F.lit(None).cast("string").alias("nothing"))
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The two columns that text operators read; other columns never reach Python."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

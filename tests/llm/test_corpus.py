@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
@@ -92,6 +93,7 @@ def test_roots_of_chains_and_stars(spark):
 
 def test_top_k_with_ties_and_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "VECTOR_BLOCK", 100)
+    monkeypatch.setattr(vector_search, "CELL_BITS", 2)
     chance = np.random.default_rng(5)
     vectors = {i: [int(x) for x in chance.integers(-9, 9, 6)] for i in range(450)}
     vectors |= {i: vectors[3] for i in range(450, 460)}
@@ -129,3 +131,33 @@ def test_pipeline_stages(spark, docs, no_docs):
             if place < len(corpus_pipeline.STAGES) - 1:
                 assert kept.columns == table.columns and kept.count() <= before.count()
         assert (kept.count() > 0) == (table is docs)
+
+
+def test_top_k_keeps_rows_that_share_an_id(spark):
+    rows = [(0, [1]), (1, [5]), (1, [9]), (2, [7]), (2, [7]), (3, [1])]
+    table = spark.createDataFrame(rows, "vec_id long, values array<long>")
+    got = sorted(tuple(row) for row in vector_search.top_k(table, table.where("vec_id = 0"), 4).collect())
+    assert got == [(0, 1, 1, 9), (0, 2, 2, 7), (0, 3, 2, 7), (0, 4, 1, 5)]
+
+
+def test_top_k_of_wide_and_large_values(spark):
+    chance = np.random.default_rng(8)
+    vectors = {i: [int(x) for x in chance.integers(-(1 << 28), 1 << 28, 5)] for i in range(300)}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, values array<long>")
+    got = {tuple(row) for row in vector_search.top_k(table, table.where("vec_id < 20"), 3).collect()}
+    want = set()
+    for q in range(20):
+        scores = sorted((-sum(a * b for a, b in zip(vectors[q], v)), i) for i, v in vectors.items() if i != q)[:3]
+        want |= {(q, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)}
+    assert got == want
+
+
+def test_pipeline_accepts_any_column_name(spark, docs, tmp_path):
+    names = ["first", "min_words", "a.b", "row", "nothing", "root", "carried", "fingerprint"]
+    wide = docs.select("doc_id", "text", *(F.col("lang").alias(name) for name in names))
+    wide.write.parquet(f"{tmp_path}/documents.parquet")
+    kept = wide
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, "")
+        assert kept.columns == wide.columns and kept.count() > 0
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from kinfold.llm import packing, quality, secret_scan, simhash, substring_dedup
 from kinfold.llm.queries import tokenizer_file
-from kinfold.llm.texts import read_table
-from kinfold.sources.storage import checkpoint_root
+from kinfold.llm.texts import quoted, read_table
+from kinfold.sources.storage import checkpoint_root, remove_written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that an earlier one holds."""
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
     cut = substring_dedup.drop_repeats(docs, carry=others)
-    return _as_before(docs, cut.select("doc_id", "text", *(f"carried.{name}" for name in others)))
+    return _as_before(docs, cut.select("doc_id", "text", *(f"carried.{quoted(name)}" for name in others)))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,12 +50,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`; each writes its result to the shared checkpoint folder and the next reads it."""
+    """Apply the stages to `documents`; each writes its result to the shared checkpoint folder and the next reads it.
+
+    Null and empty texts fail the quality rules, so they end there.  A stage's
+    result is removed once the next one has been written; the last one stays.
+    """
     folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            remove_written(spark, f"{folder}/{number - 1}")
     return docs
 
 
@@ -63,4 +69,4 @@ def _as_before(docs: DataFrame, changed: DataFrame) -> DataFrame:
     """Changed texts in the columns of `docs`, with n_chars brought up to date."""
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(docs.columns)
+    return changed.select(*map(quoted, docs.columns))

@@ -45,6 +45,12 @@ def ensure_context_checkpoint(spark: SparkSession, root: str | None = None) -> N
         spark.sparkContext.setCheckpointDir(root or checkpoint_root(spark))
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote in this run and no longer needs."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 class LayerStore:
     """Writes DataFrames as Parquet layers under one run folder and reads them back."""
 

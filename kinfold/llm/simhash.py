@@ -12,6 +12,7 @@ checked next, and only what is left gets the full Hamming check.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -92,17 +93,43 @@ def links(distinct: DataFrame, max_bits: int = 4, crowd: int = CROWD) -> DataFra
     """Pairs a, b that join all distinct fingerprints with at most `max_bits` differing bits (1 to 15) to components.
 
     These are all such pairs, except among fingerprints that meet under a join
-    key with more than `crowd` others: there the pairs would grow with the
-    square of the group, and `_links_in_crowds` joins them with fewer.
+    key with more than `crowd` others.  Such keys are made longer by the next
+    segment of the chain.  Where even that leaves a crowd, the pairs would grow
+    with its square, and `_links_in_crowds` joins them with fewer.
     """
     exact, near = _keys(distinct, max_bits)
-    crowded = exact.groupBy("start", "key").count().where(F.col("count") > crowd).select("start", "key").checkpoint()
-    if crowded.isEmpty():
-        return _pairs(exact, near, max_bits)
-    key = ["start", "key"]
-    members = exact.join(crowded, key, "left_semi").select("b").union(near.join(crowded, key, "left_semi").select("a")).distinct()
-    sparse = _pairs(exact.join(crowded, key, "left_anti"), near.join(crowded, key, "left_anti"), max_bits)
-    return sparse.union(_links_in_crowds(members.select(F.col("b").alias("fingerprint")), max_bits))
+    found = None
+    while True:
+        crowded = exact.groupBy("start", "key").count().where(F.col("count") > crowd).select("start", "key").checkpoint()
+        if crowded.isEmpty():
+            pairs = _pairs(exact, near, max_bits)
+            return pairs if found is None else found.union(pairs)
+        key = ["start", "key"]
+        sparse = _pairs(exact.join(crowded, key, "left_anti"), near.join(crowded, key, "left_anti"), max_bits)
+        exact, near = exact.join(crowded, key, "left_semi"), near.join(crowded, key, "left_semi")
+        if found is not None or max_bits < 2:
+            members = exact.select("b").union(near.select("a")).distinct()
+            sparse = sparse.union(_links_in_crowds(members.select(F.col("b").alias("fingerprint")), max_bits))
+            return sparse if found is None else found.union(sparse)
+        found = sparse
+        exact, near = _longer_keys(exact, near, max_bits)
+
+
+def _longer_keys(exact: DataFrame, near: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The same keys with the third segment of the chain below them, and with the bits flipped there that its budget leaves."""
+    ring = _ring(max_bits + 1)
+    budget = 3 * max_bits // len(ring)
+
+    def with_third(bits: str) -> Column:
+        third = F.get(F.array(*(_segment(F.col(bits), ring[(i + 2) % len(ring)]) for i in range(len(ring)))), F.col("start"))
+        return F.shiftleft("key", 32).bitwiseOR(third)
+
+    width = max(width for _, width in ring)
+    masks = [[sum(1 << bit for bit in bits) for n in range(left + 1) for bits in combinations(range(width), n)] for left in range(budget + 1)]
+    left = F.lit(budget) - F.col("flipped")
+    flips = F.explode(F.get(F.lit(masks).cast("array<array<bigint>>"), left)).alias("flip")
+    longer = near.select("a", "start", "flipped", with_third("a").alias("key"), flips)
+    return exact.select("b", "start", with_third("b").alias("key")), longer.select("a", "start", F.col("key").bitwiseXOR(F.col("flip")).alias("key"), "flipped")
 
 
 def _links_in_crowds(members: DataFrame, max_bits: int) -> DataFrame:
@@ -132,7 +159,7 @@ def _keys(distinct: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame]:
     for i, key in enumerate(keys):
         width = ring[(i + 1) % len(ring)][1]
         flips = [key, *(key.bitwiseXOR(F.lit(1 << bit).cast("long")) for bit in range(width))]
-        probes += [F.struct(F.lit(i).alias("start"), flipped.alias("key")) for flipped in flips]
+        probes += [F.struct(F.lit(i).alias("start"), flip.alias("key"), F.lit(min(n, 1)).alias("flipped")) for n, flip in enumerate(flips)]
     return exact, distinct.select(bits.alias("a"), F.explode(F.array(*probes)).alias("probe")).select("a", "probe.*")
 
 

@@ -519,6 +519,21 @@ def fact_backlog(spark: SparkSession, folder: str, max_chars: int = 4000) -> Dat
     )
 
 
+def batch_inference(spark: SparkSession, folder: str, model: Callable[[str], object]) -> DataFrame:
+    """Answers of the caller's model to every page still to be read and every page whose facts are wanted.
+
+    Fact requests hold the whole text of a page.
+    """
+    from kinfold.operators import documents
+
+    p = _p(spark, folder)
+    pages = documents.page_requests(documents.requests(p.catalog), p.table("document_pages"), p.table("page_responses"))
+    facts = fact_backlog(spark, folder, max_chars=2**31 - 1).select(
+        F.lit("facts").alias("kind"), "tree_id", "file_id", "page_number", "person_id", F.col("text").alias("request_text")
+    )
+    return documents.batch_inference(pages.unionByName(facts), model, ["kind", "tree_id", "file_id", "page_number", "person_id"])
+
+
 # ---- linkage --------------------------------------------------------------------------------
 def person_aliases(spark: SparkSession, folder: str) -> DataFrame:
     """Married names and father's surname a person may appear under."""

@@ -189,27 +189,27 @@ def match_documents(cands: DataFrame, trans: DataFrame, life: DataFrame, prox: D
     return manual.unionByName(auto)
 
 
-def match_diagnostics(trans: DataFrame, matches: DataFrame, life: DataFrame, aliases: DataFrame) -> DataFrame:
+def match_diagnostics(trans: DataFrame, matches: DataFrame, life: DataFrame, aliases: DataFrame, cands: DataFrame) -> DataFrame:
+    """Why each unmatched document found nobody.
+
+    People are counted per surname before documents meet them, and full names come from the candidates,
+    so a common surname costs one row per document, not one per document and bearer.
+    """
     docs = _documents(trans).join(matches.select("file_id"), "file_id", "left_anti").select(
-        "file_id", "tree_id", norm_text("surname").alias("_sk"), _name_key(F.col("forename")).alias("_dfk")
-    )
-    people = _people_keys(life, aliases)
-    hits = docs.join(people, ["tree_id", "_sk"], "left")
-    fore_ok = F.col("_fk").isNotNull() & (F.col("_fk") != "") & _forename_ok(F.col("_dfk"), F.col("_fk"))
-    g = hits.groupBy("tree_id", "file_id").agg(
-        F.count_distinct(F.when(~F.col("via_alias"), F.col("person_id"))).alias("surname_hits"),
-        F.count_distinct(F.when(F.col("via_alias"), F.col("person_id"))).alias("alias_hits"),
-        F.count_distinct(F.when(fore_ok, F.col("person_id"))).alias("name_hits"),
-        F.count_distinct(F.when(fore_ok & ~F.col("via_alias"), F.col("person_id"))).alias("_direct_name_hits"),
-    )
+        "file_id", "tree_id", norm_text("surname").alias("_sk"))
+    bearers = _people_keys(life, aliases).select("tree_id", "_sk", "person_id", "via_alias").distinct().groupBy("tree_id", "_sk").agg(
+        F.count_if(~F.col("via_alias")).alias("surname_hits"), F.count_if("via_alias").alias("alias_hits"))
+    named = cands.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("name_hits"), F.bool_or(~F.col("via_alias")).alias("_direct"))
+    hits = docs.join(bearers, ["tree_id", "_sk"], "left").join(named, "file_id", "left").na.fill(
+        0, ["surname_hits", "alias_hits", "name_hits"])
     reason = (
         F.when((F.col("surname_hits") == 0) & (F.col("alias_hits") == 0), "SURNAME_NOT_IN_TREE")
         .when(F.col("name_hits") == 0, "FORENAME_NOT_MATCHED")
-        .when(F.col("_direct_name_hits") > 0, "YEAR_FILTER_ELIMINATED")
-        .when(F.col("name_hits") > 0, "YEAR_FILTER_ELIMINATED_ALIAS")
-        .otherwise("UNKNOWN")
+        .when(F.col("_direct"), "YEAR_FILTER_ELIMINATED")
+        .otherwise("YEAR_FILTER_ELIMINATED_ALIAS")
     )
-    return g.select("tree_id", "file_id", "surname_hits", "alias_hits", "name_hits", reason.alias("reason"))
+    return hits.select("tree_id", "file_id", "surname_hits", "alias_hits", "name_hits", reason.alias("reason"))
 
 
 def citation_years(cits: DataFrame, parts: DataFrame, srcs: DataFrame, life: DataFrame) -> DataFrame:
@@ -399,18 +399,28 @@ def compare_occupation(facts: DataFrame, timeline: DataFrame, files: DataFrame)
 
 
 def conflict_queue(comparisons: DataFrame, life: DataFrame) -> DataFrame:
-    """Conflicts plus transcript-only birth year, death year and birth place, by severity then name."""
+    """Conflicts plus transcript-only birth year, death year and birth place, by severity then name.
+
+    Positions count within groups of one severity and the first letters of a name; each group starts where
+    the groups before it end.  So many tasks share the ranking of a large tree.
+    """
     x = comparisons.where(
         (F.col("status") == "CONFLICT")
         | ((F.col("status") == "TRANSCRIPT_ONLY") & F.col("fact_type").isin("birth_year", "death_year", "birth_place"))
     ).join(life.select("tree_id", "person_id", "display_name"), ["tree_id", "person_id"], "left")
-    sev_rank = F.when(F.col("severity") == "HIGH", 1).when(F.col("severity") == "MEDIUM", 2).when(
+    severity = F.when(F.col("severity") == "HIGH", 1).when(F.col("severity") == "MEDIUM", 2).when(
         F.col("severity") == "LOW", 3).otherwise(4)
-    w = Window.partitionBy("tree_id").orderBy(sev_rank, F.asc_nulls_last("display_name"), "person_id", "file_id",
-                                              "fact_type", "transcript_value")
-    return x.withColumn("queue_position", F.row_number().over(w)).select(
-        "tree_id", "queue_position", "person_id", "display_name", "file_id", "fact_type", "transcript_value",
-        "tree_value", "status", "severity", "note",
+    # Unnamed people come last and all names sort after the group that their first letters give.
+    letters = F.concat(F.when(F.col("display_name").isNull(), "1").otherwise("0"), F.coalesce(F.substring("display_name", 1, 3), F.lit("")))
+    x = x.withColumn("_severity", severity).withColumn("_letters", letters)
+    group = ["tree_id", "_severity", "_letters"]
+    before = Window.partitionBy("tree_id").orderBy("_severity", "_letters").rowsBetween(Window.unboundedPreceding, -1)
+    starts = x.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).select(
+        *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    within = Window.partitionBy(*group).orderBy("display_name", "person_id", "file_id", "fact_type", "transcript_value", "note")
+    return x.withColumn("_place", F.row_number().over(within)).join(starts, group).select(
+        "tree_id", (F.col("_start") + F.col("_place")).cast("int").alias("queue_position"), "person_id", "display_name",
+        "file_id", "fact_type", "transcript_value", "tree_value", "status", "severity", "note",
     )
 
 

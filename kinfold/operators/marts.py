@@ -14,10 +14,15 @@ CENSUS_YEARS = [1841, 1851, 1861, 1871, 1881, 1891, 1901, 1911, 1921, 1939]
 
 
 def event_details(ev: DataFrame, dates: DataFrame, variants: DataFrame) -> DataFrame:
-    """Each event with parsed date, one point date, its year and the inferred country."""
+    """Each event with parsed date, one point date, its year and the inferred country.
+
+    Events without a place join on a key of their own, which nothing matches, so they spread over all tasks.
+    """
     d = dates.select("tree_id", "event_id", "date_type", "date_start", "date_end")
-    v = variants.select("tree_id", "place_raw", F.col("country").alias("country_inferred"))
-    x = ev.join(d, ["tree_id", "event_id"], "left").join(v, ["tree_id", "place_raw"], "left")
+    v = variants.select("tree_id", F.col("place_raw").alias("_place"), F.col("country").alias("country_inferred"))
+    no_place = F.concat(F.lit("\0"), "event_id")
+    x = ev.join(d, ["tree_id", "event_id"], "left").withColumn("_place", F.coalesce("place_raw", no_place)).join(
+        v, ["tree_id", "_place"], "left")
     s, e = F.col("date_start"), F.col("date_end")
     s_open = s.isNull() | (s == F.lit(OPEN_START).cast("date"))
     e_open = e.isNull() | (e == F.lit(OPEN_END).cast("date"))

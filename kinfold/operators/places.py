@@ -144,8 +144,13 @@ def merge_plan(requests: DataFrame, canon: DataFrame, assigned: DataFrame) -> Da
 
 def apply_merges(plan: DataFrame, canon: DataFrame, variants: DataFrame, merged_at: dt.datetime
                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Retire each valid source with pointer, reason and time; repoint variants; return the merge log."""
-    valid = plan.where(F.col("verdict") == "valid").dropDuplicates(["tree_id", "source_id"])
+    """Retire each valid source with pointer, reason and time; repoint variants; return the merge log.
+
+    Of a merge requested more than once, the first reason in string order and its requester are kept.
+    """
+    request = F.min(F.struct("target_id", "reason", "requested_by")).alias("request")
+    valid = plan.where(F.col("verdict") == "valid").groupBy("tree_id", "source_id").agg(request).select(
+        "tree_id", "source_id", "request.*")
     upd = valid.select("tree_id", F.col("source_id").alias("canonical_id"), F.col("target_id").alias("_to"),
                        F.col("reason").alias("_why"))
     ts = F.lit(merged_at).cast("timestamp")

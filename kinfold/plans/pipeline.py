@@ -409,6 +409,12 @@ class Pipeline:
 
         return places.assign_variants(self.places, self.canonicals)
 
+    @layer
+    def place_merge_plan(self) -> DataFrame:
+        from kinfold.operators import places
+
+        return places.merge_plan(self.table("place_merge_requests"), self.canonicals, self.place_assignments)
+
     # ---- signals and scores -------------------------------------------------------------
     @layer
     def story(self) -> DataFrame:

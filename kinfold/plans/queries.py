@@ -564,7 +564,7 @@ def match_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
 
     p = _p(spark, folder)
     return select_columns(
-        linkage.match_diagnostics(p.transcripts, p.matches, p.life, p.aliases),
+        linkage.match_diagnostics(p.transcripts, p.matches, p.life, p.aliases, p.candidates),
         "tree_id bigint, file_id string, surname_hits bigint, alias_hits bigint, name_hits bigint, reason string",
     )
 
@@ -745,12 +745,8 @@ def create_canonical_places(spark: SparkSession, folder: str) -> DataFrame:
 def merge_places_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict for every place merge request against the canonical places of its tree."""
     _also_write(spark, folder, apply_place_merges)
-    from kinfold.operators import places
-
-    p = _p(spark, folder)
-    plan = places.merge_plan(p.table("place_merge_requests"), p.canonicals, p.place_assignments)
     return select_columns(
-        plan,
+        _p(spark, folder).place_merge_plan,
         "tree_id bigint, source_id string, target_id string, reason string, verdict string, source_name string, "
         "target_name string, variants_affected bigint",
     )
@@ -765,8 +761,7 @@ def apply_place_merges(spark: SparkSession, folder: str) -> DataFrame:
     from kinfold.operators import places
 
     p = _p(spark, folder)
-    plan = places.merge_plan(p.table("place_merge_requests"), p.canonicals, p.place_assignments)
-    plan = p.publish("place_merge_plan", lambda: plan)
+    plan = p.place_merge_plan
     merged, variants, log = places.apply_merges(plan, p.canonicals, p.places, p.run_ts)
     merged = p.publish("merged_places", lambda: merged)
     variants = p.publish("merged_place_variants", lambda: variants)

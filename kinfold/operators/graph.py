@@ -56,6 +56,17 @@ def _bfs(store: LayerStore, seeds: DataFrame, edges: DataFrame, src: str, dst: s
     return out
 
 
+def with_ancestors(store: LayerStore, people: DataFrame, edges: DataFrame) -> DataFrame:
+    """`people` (tree_id, person_id) and all their ancestors along `edges`, each once; loops do no harm."""
+    up = store.scratch(edges.select("tree_id", "parent_id", F.col("child_id").alias("person_id")), "up_edges")
+    frontier = reached = store.scratch(people.distinct(), "up_r0")
+    while not frontier.isEmpty():
+        parents = frontier.join(up, ["tree_id", "person_id"]).select("tree_id", F.col("parent_id").alias("person_id")).distinct()
+        frontier = store.scratch(parents.join(reached, ["tree_id", "person_id"], "left_anti"), "up_round")
+        reached = reached.unionByName(frontier)
+    return reached
+
+
 def generation_depth(store: LayerStore, rel: DataFrame, roots: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Each direct ancestor's generation from the root and one shortest root-to-ancestor path."""
     seeds = roots.select(

@@ -415,6 +415,15 @@ class Pipeline:
 
         return places.merge_plan(self.table("place_merge_requests"), self.canonicals, self.place_assignments)
 
+    # ---- sharing ------------------------------------------------------------------------
+    @layer
+    def shareable(self) -> DataFrame:
+        from kinfold.operators import sharing
+
+        lines = self.filled.where("NOT malformed").drop("tree_id").join(self.latest.select("file_id", "tree_id"), "file_id")
+        alive = self.store.scratch(sharing.maybe_alive(self.store, self.life, self.events, self.relationships), "maybe_alive")
+        return sharing.shareable_lines(lines, self.life, self.families, alive)
+
     # ---- signals and scores -------------------------------------------------------------
     @layer
     def story(self) -> DataFrame:

@@ -850,6 +850,49 @@ def rule_table_checks(spark: SparkSession, folder: str) -> DataFrame:
     return settings.rule_table_checks(_p(spark, folder).table("tree_settings"))
 
 
+# ---- research papers ------------------------------------------------------------------------
+def census_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Where to search for people in each census that they are missing from."""
+    from kinfold.operators import research
+
+    p = _p(spark, folder)
+    return select_columns(
+        research.census_search(p.census, p.timeline, p.life, p.relationships),
+        "tree_id bigint, person_id string, census_year int, age int, before_place string, before_year int, "
+        "after_place string, after_year int, family_places array<string>",
+    )
+
+
+def page_people(spark: SparkSession, folder: str) -> DataFrame:
+    """People of the tree who bear the names read on a document's pages, with their relation to its subject."""
+    from kinfold.operators import documents, research
+
+    p = _p(spark, folder)
+    names = documents.page_names(p.table("page_responses"), p.catalog)
+    return select_columns(
+        research.page_people(names, p.life, p.aliases, p.matches, p.relationships),
+        "tree_id bigint, file_id string, name string, person_id string, pages bigint, relation string",
+    )
+
+
+def story_briefs(spark: SparkSession, folder: str) -> DataFrame:
+    """A research brief per person whose story isn't written: family, timeline and transcribed documents."""
+    from kinfold.operators import research
+
+    p = _p(spark, folder)
+    return research.story_briefs(p.life, p.story, p.relationships, p.timeline, p.event_citations, p.matches, p.transcripts)
+
+
+def shareable_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tree's newest export without the details of people who may be alive; also written as one text file per tree."""
+    from kinfold.operators import sharing
+
+    p = _p(spark, folder)
+    shared = p.shareable
+    sharing.write_exports(shared, p.store.path("exports"))
+    return select_columns(shared, "tree_id bigint, line_no bigint, text string")
+
+
 # ---- signals and scores ---------------------------------------------------------------------
 def current_story_status(spark: SparkSession, folder: str) -> DataFrame:
     """Current story state per person from the repeatedly edited story record."""
@@ -983,6 +1026,18 @@ def score_trends(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def plan_results(spark: SparkSession, folder: str) -> DataFrame:
+    """What each week of the research plan did for its branch, in scores and written stories."""
+    from kinfold.operators import history
+
+    p = _p(spark, folder)
+    return select_columns(
+        history.plan_results(p.table("week_plan"), p.table("score_history")),
+        "tree_id bigint, week_start date, mode string, branch_id string, skipped boolean, before_date date, after_date date, "
+        "people bigint, completeness_change double, evidence_change double, overall_change double, newly_written bigint",
+    )
+
+
 # ---- calibration ----------------------------------------------------------------------------
 def signal_fire_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Share of people firing each signal, with warnings."""

@@ -56,13 +56,13 @@ def _bfs(store: LayerStore, seeds: DataFrame, edges: DataFrame, src: str, dst: s
     return out
 
 
-def with_ancestors(store: LayerStore, people: DataFrame, edges: DataFrame) -> DataFrame:
-    """`people` (tree_id, person_id) and all their ancestors along `edges`, each once; loops do no harm."""
-    up = store.scratch(edges.select("tree_id", "parent_id", F.col("child_id").alias("person_id")), "up_edges")
-    frontier = reached = store.scratch(people.distinct(), "up_r0")
+def reachable(store: LayerStore, people: DataFrame, steps: DataFrame) -> DataFrame:
+    """`people` (tree_id, person_id) and everyone they lead to along `steps` (person_id to next_id), each once; loops do no harm."""
+    steps = store.scratch(steps.select("tree_id", "person_id", "next_id"), "reach_steps")
+    frontier = reached = store.scratch(people.select("tree_id", "person_id").distinct(), "reach_start")
     while not frontier.isEmpty():
-        parents = frontier.join(up, ["tree_id", "person_id"]).select("tree_id", F.col("parent_id").alias("person_id")).distinct()
-        frontier = store.scratch(parents.join(reached, ["tree_id", "person_id"], "left_anti"), "up_round")
+        found = frontier.join(steps, ["tree_id", "person_id"]).select("tree_id", F.col("next_id").alias("person_id")).distinct()
+        frontier = store.scratch(found.join(reached, ["tree_id", "person_id"], "left_anti"), "reach_round")
         reached = reached.unionByName(frontier)
     return reached
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.operators.graph import parent_edges, with_ancestors
+from kinfold.operators.graph import parent_edges, reachable
 from kinfold.sources.storage import LayerStore
 
 # Whoever was born up to this year, or has a descendant who was, is taken to be dead.
@@ -16,7 +16,8 @@ def maybe_alive(store: LayerStore, life: DataFrame, events: DataFrame, relations
     """People without a death, burial or cremation who were not born long ago, nor had a descendant who was."""
     dead = events.where(F.col("type").isin("DEAT", "BURI", "CREM")).select("tree_id", F.col("record_xref").alias("person_id"))
     born = life.where(F.col("birth_year") <= LAST_BIRTH_YEAR).select("tree_id", "person_id")
-    old = with_ancestors(store, born, parent_edges(relationships))
+    to_parents = parent_edges(relationships).select("tree_id", F.col("child_id").alias("person_id"), F.col("parent_id").alias("next_id"))
+    old = reachable(store, born, to_parents)
     return life.select("tree_id", "person_id").distinct().join(dead.unionByName(old).distinct(), ["tree_id", "person_id"], "left_anti")
 
 

@@ -396,6 +396,12 @@ class Pipeline:
 
         return dna.ancestor_audit(self.person_dna, self.proximity, self.tags, self.person_tags)
 
+    @layer
+    def expected_dna(self) -> DataFrame:
+        from kinfold.operators import inheritance
+
+        return inheritance.expected_dna(self.store, self.relationships, self.table("tree_roots"), self.person_dna)
+
     # ---- places -------------------------------------------------------------------------
     @layer
     def canonicals(self) -> DataFrame:

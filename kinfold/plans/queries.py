@@ -714,6 +714,11 @@ def dna_ancestor_audit(spark: SparkSession, folder: str) -> DataFrame:
     return select_columns(_p(spark, folder).dna_ancestors, "tree_id bigint, person_id string, unverified boolean")
 
 
+def expected_dna(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of DNA that each blood relative should have in common with the root person, beside what the match lists report."""
+    return select_columns(_p(spark, folder).expected_dna, "tree_id bigint, person_id string, expected_share double, shared_cm double")
+
+
 # ---- pedigree reports -----------------------------------------------------------------------
 def cousin_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per branch: siblings of depth-3 and depth-4 ancestors with descendants two or four steps down."""

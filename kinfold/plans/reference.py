@@ -35,8 +35,11 @@ def _body(name: str) -> str:
 
 
 def reference_sql(name: str) -> str:
-    """The SQL of `name` with every placeholder expanded."""
-    return _PLACEHOLDER.sub(lambda m: reference_sql(m.group(1)), _body(name))
+    """The SQL of `name` as one statement, in which every query that it uses is worked out once."""
+    *used, (_, final) = reference_steps(name)
+    if not used:
+        return final
+    return "WITH " + ",\n".join(f"ref_{step} AS MATERIALIZED ({sql})" for step, sql in used) + f"\nSELECT * FROM ({final})"
 
 
 def reference_steps(name: str) -> list[tuple[str, str]]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kinfold.operators.graph import reachable
 from kinfold.sources.storage import LayerStore
 
+
 def below_loops(store: LayerStore, edges: DataFrame) -> DataFrame:
     """People who are their own ancestor or descend from someone who is (tree_id, person_id).
 

@@ -65,3 +65,9 @@ def test_two_places_merged_into_each_other_are_refused(spark):
     )
     with pytest.raises(ValueError, match="cycle"):
         places.resolve_pointers(loop)
+
+
+def test_size_estimates_stay_small_over_many_rounds(spark):
+    chain = spark.createDataFrame([(1, f"n{i}", f"n{i + 1}") for i in range(600)], EDGES)
+    plan = places._cycle_edges(chain)._jdf.queryExecution().optimizedPlan()
+    assert plan.stats().sizeInBytes().bit_length() < 500

@@ -71,3 +71,10 @@ def test_size_estimates_stay_small_over_many_rounds(spark):
     chain = spark.createDataFrame([(1, f"n{i}", f"n{i + 1}") for i in range(600)], EDGES)
     plan = places._cycle_edges(chain)._jdf.queryExecution().optimizedPlan()
     assert plan.stats().sizeInBytes().bit_length() < 500
+
+
+def test_places_are_never_broadcast_whole(spark):
+    canon = spark.createDataFrame([(1, "a", "A", "x", True, None)], "tree_id long, canonical_id string, preferred_name string, country string, is_active boolean, merged_into string")
+    variants = spark.createDataFrame([(1, "v", "a")], "tree_id long, variant_id string, place_key string")
+    plan = places.assign_variants(variants, canon)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan

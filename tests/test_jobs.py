@@ -82,3 +82,11 @@ def test_a_document_covers_citations_of_all_its_page_types(spark):
     timeline = spark.createDataFrame([], "tree_id long, person_id string, type string, year_parsed int")
     got = {row.source_category: row.has_transcript for row in linkage.source_coverage(citations, matches, pages, timeline).collect()}
     assert got == {"Census": True, "Probate": True, "Directory": False}
+
+
+def test_layers_keep_events_by_a_short_key(spark, tiny):
+    p = Pipeline.of(spark, tiny)
+    for keyed, public in ((p.keyed_citations, p.event_citations), (p.keyed_participants, p.participants), (p.keyed_timeline, p.timeline)):
+        assert keyed.where("length(event_id) >= 40").isEmpty() and not keyed.isEmpty()
+        assert public.join(p.events, ["tree_id", "event_id"], "left_anti").isEmpty()
+        assert public.where("length(event_id) <> 64").isEmpty()

@@ -90,3 +90,8 @@ def test_layers_keep_events_by_a_short_key(spark, tiny):
         assert keyed.where("length(event_id) >= 40").isEmpty() and not keyed.isEmpty()
         assert public.join(p.events, ["tree_id", "event_id"], "left_anti").isEmpty()
         assert public.where("length(event_id) <> 64").isEmpty()
+
+
+def test_lines_of_chosen_exports_are_not_stored_twice(spark, tiny):
+    p = Pipeline.of(spark, tiny)
+    assert set(p.tree_lines.inputFiles()) >= set(p.hierarchy.inputFiles())

@@ -157,6 +157,36 @@ def test_hierarchy_matches_stack_walk(parsed, block):
     assert got[("A", 26)]["blocked"] and got[("A", 10)]["citation_root_line_no"] == 9
 
 
+# Made-up lines: records that start below level 0 and an id that comes twice.
+FILE_C = [(1, "0 HEAD"), (2, "1 NOTE before any record"), (3, "0 @I1@ INDI"), (4, "1 BIRT"), (5, "2 @N1@ NOTE inside"), (6, "3 CONT and on"),
+          (8, "0 @I2@ INDI"), (9, "1 NOTE one"), (10, "2 CONT two"), (11, "0 @I1@ INDI"), (12, "1 @N1@ NOTE again"), (13, "2 CONC more")]
+
+
+@pytest.mark.parametrize("block", [1, 3, 5, 1 << 16])
+def test_records_below_level_0_and_repeated_ids_are_nested_alike(spark, block):
+    plain = [(n, t) for n, t in FILE_C if "@N1@" not in t]
+    rows = [("C", n, t) for n, t in FILE_C] + [("D", n, t) for n, t in plain]
+    ts = dt.datetime(2025, 1, 1)
+    lines = ingest.parse_lines(
+        spark.createDataFrame(rows, "file_id string, line_no bigint, text string"),
+        spark.createDataFrame([(i, f, f, f, 1, ts) for i, f in enumerate("CD")],
+                              "tree_id bigint, file_id string, file_name string, path string, size bigint, synced_at timestamp"))
+    filled = ingest.record_fill(lines, block_lines=block)
+    found = [r.asDict() for r in filled.collect()]
+    assert {(r["file_id"], r["line_no"]): r["record_xref"] for r in found} == brute_fill(found)
+    want = {k: v for k, v in brute_hierarchy(found).items() if v.pop("keep")}
+    got = {(r.file_id, r.line_no): r.asDict() for r in hierarchy.enrich_lines(filled).collect()}
+    assert {k: {c: r[c] for c in want[k]} for k, r in got.items()} == want
+
+
+def test_lines_are_shuffled_once_for_records_and_nesting(spark, parsed):
+    nested = hierarchy.enrich_lines(ingest.record_fill(parsed.where("file_id = 'A'")))
+    plan = nested._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("part#" in line for line in shuffles) == 1
+    assert not any("record_xref" in line for line in shuffles)
+
+
 def test_parse_is_the_same_with_and_without_broadcasting_the_manifest(spark, parsed, monkeypatch):
     from kinfold.functions import columns
 

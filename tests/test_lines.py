@@ -10,7 +10,7 @@ import datetime as dt
 
 import pytest
 
-from kinfold.operators import hierarchy, ingest
+from kinfold.operators import entities, hierarchy, ingest
 
 EVENT_TAGS = set(hierarchy.EVENT_TAGS)
 
@@ -187,6 +187,16 @@ def test_lines_are_shuffled_once_for_records_and_nesting(spark, parsed):
     assert not any("record_xref" in line for line in shuffles)
 
 
+def test_events_shuffle_only_the_lines_they_are_made_of(parsed):
+    h = hierarchy.enrich_lines(ingest.record_fill(parsed)).join(ingest.manifest_files(parsed.selectExpr(
+        "*", "'' AS path", "0L AS size")).select("file_id", "tree_id"), "file_id")
+    made = entities.events(h)
+    below = made._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression", 1)[1]
+    assert "tag#" in below and "IN (DATE,PLAC,TYPE)" in below
+    first = {(r.record_xref, r.type): r for r in made.collect()}[("@I1@", "BIRT")]
+    assert (first.date_raw, first.note, first.sequence) == ("ABT 1871", "born at home\nsecond line and more", 2)
+
+
 def test_parse_is_the_same_with_and_without_broadcasting_the_manifest(spark, parsed, monkeypatch):
     from kinfold.functions import columns
 

@@ -10,7 +10,7 @@ import datetime as dt
 
 import pytest
 
-from kinfold.operators import entities, hierarchy, ingest
+from kinfold.operators import entities, hierarchy, ingest, standardise
 
 EVENT_TAGS = set(hierarchy.EVENT_TAGS)
 
@@ -197,6 +197,12 @@ def test_events_shuffle_only_the_lines_they_are_made_of(parsed):
     assert (first.date_raw, first.note, first.sequence) == ("ABT 1871", "born at home\nsecond line and more", 2)
 
 
+def test_date_patterns_are_not_repeated_for_every_use_of_a_date(spark):
+    dates = standardise.parse_dates(spark.sql("SELECT 1L AS tree_id, 'e' AS event_id, concat('ABT ', id) AS date_raw FROM range(1870, 1872)"))
+    plan = dates._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count(standardise.DAY_PATTERN) < 25
+
+
 def test_parse_is_the_same_with_and_without_broadcasting_the_manifest(spark, parsed, monkeypatch):
     from kinfold.functions import columns
 

@@ -95,3 +95,13 @@ def test_layers_keep_events_by_a_short_key(spark, tiny):
 def test_lines_of_chosen_exports_are_not_stored_twice(spark, tiny):
     p = Pipeline.of(spark, tiny)
     assert set(p.tree_lines.inputFiles()) >= set(p.hierarchy.inputFiles())
+
+
+def test_fact_summary_shuffles_events_instead_of_partial_sums(spark, tiny):
+    from kinfold.operators import marts
+    from kinfold.plans.pipeline import Pipeline
+
+    p = Pipeline.of(spark, tiny)
+    made = marts.person_fact_summary(p.keyed_timeline, p.life, p.relationships, p.families, p.keyed_dates)
+    assert "RepartitionByExpression [tree_id" in made._jdf.queryExecution().optimizedPlan().toString()
+    assert made.count() == p.life.count()

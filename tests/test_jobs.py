@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from kinfold.operators import documents, linkage
+from kinfold.operators import documents, linkage, marts
 from kinfold.plans import jobs, queries
 from kinfold.plans.pipeline import Pipeline
 
@@ -98,9 +98,6 @@ def test_lines_of_chosen_exports_are_not_stored_twice(spark, tiny):
 
 
 def test_fact_summary_shuffles_events_instead_of_partial_sums(spark, tiny):
-    from kinfold.operators import marts
-    from kinfold.plans.pipeline import Pipeline
-
     p = Pipeline.of(spark, tiny)
     made = marts.person_fact_summary(p.keyed_timeline, p.life, p.relationships, p.families, p.keyed_dates)
     assert "RepartitionByExpression [tree_id" in made._jdf.queryExecution().optimizedPlan().toString()

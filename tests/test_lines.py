@@ -187,6 +187,13 @@ def test_lines_are_shuffled_once_for_records_and_nesting(spark, parsed):
     assert not any("record_xref" in line for line in shuffles)
 
 
+def test_lines_are_parsed_without_splitting_and_nested_in_one_pass(parsed):
+    assert "split(" not in parsed._jdf.queryExecution().optimizedPlan().toString()
+    plan = hierarchy.enrich_lines(ingest.record_fill(parsed))._jdf.queryExecution().optimizedPlan().toString()
+    nesting = plan.split("FlatMapGroupsInArrow", 1)
+    assert len(nesting) == 2 and "Window" not in nesting[0]
+
+
 def test_events_shuffle_only_the_lines_they_are_made_of(parsed):
     h = hierarchy.enrich_lines(ingest.record_fill(parsed)).join(ingest.manifest_files(parsed.selectExpr(
         "*", "'' AS path", "0L AS size")).select("file_id", "tree_id"), "file_id")

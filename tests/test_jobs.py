@@ -102,3 +102,12 @@ def test_fact_summary_shuffles_events_instead_of_partial_sums(spark, tiny):
     made = marts.person_fact_summary(p.keyed_timeline, p.life, p.relationships, p.families, p.keyed_dates)
     assert "RepartitionByExpression [tree_id" in made._jdf.queryExecution().optimizedPlan().toString()
     assert made.count() == p.life.count()
+
+
+def test_own_events_reach_the_timeline_without_a_join(spark, tiny):
+    p = Pipeline.of(spark, tiny)
+    made = marts.person_timeline(p.keyed_participants, p.keyed_details, p.life)
+    joined = made._jdf.queryExecution().optimizedPlan().toString()
+    assert "role#" in joined and "IN (MARR,BIRT,BAPM,CHR)" in joined
+    every = p.keyed_participants.join(p.life, ["tree_id", "person_id"], "left_semi").select("tree_id", "person_id", "event_id", "role")
+    assert made.select(*every.columns).exceptAll(every).isEmpty() and every.exceptAll(made.select(*every.columns)).isEmpty()
